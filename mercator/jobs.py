@@ -9,7 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import lines as L
 from .plans import typed as T
+from .session import work_dir
+from .sources.streams import read_feed_stream
 from .sources.tables import read_trade_lines, read_trade_records, table_path
+from .streaming.feed import (
+    FITNESS_SCHEMA,
+    INGEST_SCHEMA,
+    REPORT_SCHEMAS,
+    start_feed_fitness,
+    start_feed_ingest,
+    start_feed_report,
+)
+from .streaming.runs import AVAILABLE_NOW
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,3 +179,60 @@ def max_price_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_flow_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.year_flow_report_text(_lines(spark, tables_dir))
+
+
+# The line feed as a stream. Each job processes every message available now
+# in a fresh folder under the session's checkpoint folder, then returns the
+# final result table.
+
+
+def _feed_report(spark: SparkSession, tables_dir: str, report: str, name: str) -> DataFrame:
+    out = work_dir(spark, name)
+    feed = read_feed_stream(spark, table_path(tables_dir, "trade_feed"))
+    run = start_feed_report(feed, report, out, AVAILABLE_NOW)
+    run.await_completion()
+    return run.read_result(spark, REPORT_SCHEMAS[report])
+
+
+def stream_yearly_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feed_report(spark, tables_dir, "yearly", "stream_yearly_transactions")
+
+
+def stream_year_flow_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feed_report(spark, tables_dir, "year_flow", "stream_year_flow_transactions")
+
+
+def stream_value_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feed_report(spark, tables_dir, "occurrences", "stream_value_occurrences")
+
+
+def stream_commodity_year_mean_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feed_report(spark, tables_dir, "commodity_year_mean", "stream_commodity_year_mean_price")
+
+
+def stream_commodity_unit_year_max_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feed_report(spark, tables_dir, "max_price", "stream_commodity_unit_year_max_price")
+
+
+def stream_commodity_flow_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feed_report(spark, tables_dir, "commodity_flow_total", "stream_commodity_flow_total")
+
+
+def stream_country_export_mean_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _feed_report(spark, tables_dir, "country_export_mean", "stream_country_export_mean_price")
+
+
+def stream_line_fitness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_line_fitness")
+    feed = read_feed_stream(spark, table_path(tables_dir, "trade_feed"))
+    run = start_feed_fitness(feed, out, AVAILABLE_NOW)
+    run.await_completion()
+    return run.read_result(spark, FITNESS_SCHEMA)
+
+
+def stream_ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_ingest_feed_lines")
+    feed = read_feed_stream(spark, table_path(tables_dir, "trade_feed"))
+    run = start_feed_ingest(feed, out, AVAILABLE_NOW)
+    run.await_completion()
+    return run.read_result(spark, INGEST_SCHEMA)

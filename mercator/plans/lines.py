@@ -38,11 +38,12 @@ FITNESS_FLAGS = {
     "year_flow": "q7_ok",
 }
 
-# Parsing shared by the reference SQL below: the split fields (1-based in SQL)
-# and the trade value grammar.
-PARSED_LINES_SQL = r"""
+
+def parsed_lines_sql(table: str = "trade_lines", keys: str = "source_file, byte_offset") -> str:
+    """A SQL ``parsed`` view of ``table``'s lines: split fields (1-based) and the trade value grammar."""
+    return rf"""
 parsed AS (
-  SELECT source_file, byte_offset, line, f, len(f) AS n,
+  SELECT {keys}, line, f, len(f) AS n,
          f[1] AS country, f[2] AS year, f[4] AS commodity, f[5] AS flow, f[6] AS price_text,
          f[8] AS unit_type, f[10] AS category,
          coalesce(f[2] = 'year', false) AS is_header,
@@ -51,10 +52,13 @@ parsed AS (
          CASE WHEN regexp_full_match(trim(f[6]),
            '(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)')
               THEN TRY_CAST(trim(f[6]) AS DOUBLE) END AS price
-  FROM (SELECT *, string_split(rtrim(line, ';'), ';') AS f FROM trade_lines) AS s
+  FROM (SELECT *, string_split(rtrim(line, ';'), ';') AS f FROM {table}) AS s
 )"""
 
 
+PARSED_LINES_SQL = parsed_lines_sql()
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
     return parse_trade_lines(lines)
 
