@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fields import field, is_header, split_fields
-from ..functions.numbers import is_number_text, parse_number
+from ..functions.numbers import is_number_text
 from ..layout import FIELD_POSITIONS
 
 # Columns added by parse_trade_lines.
@@ -25,18 +25,25 @@ def parse_trade_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     ``is_header``, the ten named fields as text (null when the line is shorter,
     field 5 as ``price_text``), ``price_ok`` and ``price`` (the trade value, or
     null when field 5 is missing or not a number).
+
+    The line is split once, and the parsed values come out of a one-row
+    generator: filters written against them stay above it, instead of being
+    pushed down as copies of the split and of the number check, one per
+    predicate.
     """
-    split = df.withColumn("fields", split_fields(line_col))
-    named = [
-        field("fields", pos).alias("price_text" if name == "price" else name)
-        for name, pos in FIELD_POSITIONS.items()
-    ]
-    parsed = split.select(
-        "*",
-        F.coalesce(F.size("fields"), F.lit(0)).alias("field_count"),
-        is_header("fields").alias("is_header"),
-        *named,
-    )
-    return parsed.withColumn("price_ok", is_number_text("price_text")).withColumn(
-        "price", parse_number("price_text")
+    split = df.withColumn("_fields", split_fields(line_col))
+    price_text = F.trim(field("_fields", FIELD_POSITIONS["price"]))
+    parsed = F.struct(
+        F.col("_fields").alias("fields"),
+        F.coalesce(F.size("_fields"), F.lit(0)).alias("field_count"),
+        is_header("_fields").alias("is_header"),
+        *[
+            field("_fields", pos).alias("price_text" if name == "price" else name)
+            for name, pos in FIELD_POSITIONS.items()
+        ],
+        is_number_text(field("_fields", FIELD_POSITIONS["price"])).alias("price_ok"),
+        price_text.try_cast("double").alias("_price_cast"),
     )
+    rows = split.select(*[F.col(c) for c in df.columns], F.inline(F.array(parsed)))
+    price = F.when(F.col("price_ok"), F.col("_price_cast"))
+    return rows.withColumn("price", price).drop("_price_cast")
