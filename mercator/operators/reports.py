@@ -173,21 +173,31 @@ def typed_selected(report: str, year: str = DEFAULT_YEAR, country: str = DEFAULT
     return F.lit(True)
 
 
-def _emission(report: str, cond: Column, keys, n: Column, price: Column) -> Column:
-    key_cols = [F.col(k).cast("string") if isinstance(k, str) else k for k in keys]
-    key_cols += [F.lit(None).cast("string")] * (MAX_KEYS - len(key_cols))
-    return F.when(
-        cond,
-        F.struct(
-            F.lit(report).alias("report"),
-            *[c.alias(f"k{i + 1}") for i, c in enumerate(key_cols)],
-            n.cast("long").alias("n"),
-            price.cast("double").alias("price"),
-        ),
-    )
+QUARANTINE = "quarantine"
 
 
-def combined_report_groups(df: DataFrame, counted: dict, matches: Column, value: str = DEFAULT_VALUE) -> DataFrame:
+def _emission(report, cond: Column, keys, n: Column, price: Column, line: Column = None) -> Column:
+    key_cols = [F.col(k).cast("string") if isinstance(k, str) else k.cast("string") for k in keys]
+    key_cols += [F.lit(None).cast("string")] * (MAX_KEYS - len(key_cols))
+    parts = [
+        (F.lit(report) if isinstance(report, str) else report).alias("report"),
+        *[c.alias(f"k{i + 1}") for i, c in enumerate(key_cols)],
+        n.cast("long").alias("n"),
+        price.cast("double").alias("price"),
+    ]
+    if line is not None:
+        parts.append(line.cast("string").alias("line"))
+    return F.when(cond, F.struct(*parts))
+
+
+def combined_report_groups(
+    df: DataFrame,
+    counted: dict,
+    matches: Column,
+    value: str = DEFAULT_VALUE,
+    rejects: dict = None,
+    position=("source_file", "byte_offset"),
+) -> DataFrame:
     """All seven reports in one scan and one shuffle.
 
     Each row emits at most one keyed tuple per report that counts it (the
@@ -196,25 +206,46 @@ def combined_report_groups(df: DataFrame, counted: dict, matches: Column, value:
     shuffle, so only per-task groups cross the network and a hot key costs no
     more than any other.
 
-    Returns ``report, k1..k4, n, total, top``: the report name, its key values
-    in template order (padded with nulls), the count or number of matches, the
-    price sum and the floored maximum.
+    With ``rejects`` (report name to reason column), each rejected line also
+    emits a ``quarantine`` tuple keyed by report, reason and ``position``,
+    carrying its text, so the same scan yields the quarantine.
+
+    Returns ``report, k1..k4, n, total, top`` (plus ``line`` with
+    ``rejects``): the report name, its key values in template order (padded
+    with nulls), the count or number of matches, the price sum and the
+    floored maximum.
     """
+    line = F.lit(None).cast("string") if rejects else None
     emissions = []
     for spec in REPORTS:
         if spec.name == "occurrences":
-            emissions.append(_emission(spec.name, matches > 0, [F.lit(value)], matches, F.lit(None)))
+            emissions.append(_emission(spec.name, matches > 0, [F.lit(value)], matches, F.lit(None), line))
         else:
             price = F.col("price") if spec.reads_price else F.lit(None)
-            emissions.append(_emission(spec.name, counted[spec.name], list(spec.keys), F.lit(1), price))
+            emissions.append(_emission(spec.name, counted[spec.name], list(spec.keys), F.lit(1), price, line))
+    for report, reason in (rejects or {}).items():
+        keys = [F.lit(report), reason, *[F.col(c) for c in position]]
+        emissions.append(_emission(QUARANTINE, reason.isNotNull(), keys, F.lit(1), F.lit(None), F.col("line")))
     rows = df.select(F.inline(F.filter(F.array(*emissions), lambda e: e.isNotNull())))
-    return rows.groupBy("report", *[f"k{i + 1}" for i in range(MAX_KEYS)]).agg(
+    keys = ["report", *[f"k{i + 1}" for i in range(MAX_KEYS)]] + (["line"] if rejects else [])
+    return rows.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.sum("price").alias("total"),
         F.max(floored_price(F.col("price"))).alias("top"),
     )
 
 
+def quarantine_rows(groups: DataFrame) -> DataFrame:
+    """The quarantine carried by combined report groups: ``source_file, byte_offset, report, reason, line``."""
+    return groups.where(F.col("report") == QUARANTINE).select(
+        F.col("k3").alias("source_file"),
+        F.col("k4").cast("long").alias("byte_offset"),
+        F.col("k1").alias("report"),
+        F.col("k2").alias("reason"),
+        "line",
+    )
+
+
 def report_value(report: Column = None) -> Column:
     """The measure of a combined report group as a double."""
     report = F.col("report") if report is None else report
@@ -244,5 +275,6 @@ def report_label(report: Column = None) -> Column:
 
 
 def long_report_rows(groups: DataFrame) -> DataFrame:
-    """``report, label, value`` rows from combined report groups."""
-    return groups.select("report", report_label().alias("label"), report_value().alias("value"))
+    """``report, label, value`` rows from combined report groups (quarantine rows left out)."""
+    reports = groups.where(F.col("report") != QUARANTINE)
+    return reports.select("report", report_label().alias("label"), report_value().alias("value"))

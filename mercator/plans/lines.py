@@ -347,11 +347,14 @@ def all_report_groups(
     country: str = DEFAULT_COUNTRY,
     flow: str = DEFAULT_FLOW,
     value: str = DEFAULT_VALUE,
+    with_quarantine: bool = False,
 ) -> DataFrame:
-    """The groups of all seven reports from one scan of the lines (see ``combined_report_groups``)."""
+    """The groups of all seven reports from one scan of the lines (see ``combined_report_groups``),
+    with the quarantine of rejected lines carried along when ``with_quarantine``."""
     checks = LineChecks(year, country, flow)
     counted = {r: checks.counted(r) for r in CHECKED_REPORTS}
-    return combined_report_groups(_parsed(lines), counted, _value_matches(value), value)
+    rejects = {r: checks.reason(r) for r in CHECKED_REPORTS} if with_quarantine else None
+    return combined_report_groups(_parsed(lines), counted, _value_matches(value), value, rejects)
 
 
 def all_trade_reports(lines: DataFrame, **params) -> DataFrame:

@@ -323,11 +323,15 @@ def render_price_text(records: DataFrame) -> DataFrame:
     return values.select("price", render_double("price").alias("text"))
 
 
+def typed_report_groups(records: DataFrame) -> DataFrame:
+    """The groups of all seven reports from one scan of the typed table (see ``combined_report_groups``)."""
+    counted = {spec.name: typed_selected(spec.name) for spec in REPORTS if spec.name != "occurrences"}
+    return combined_report_groups(records, counted, _matches(DEFAULT_VALUE), DEFAULT_VALUE)
+
+
 def typed_trade_reports(records: DataFrame) -> DataFrame:
     """All seven reports from the typed table in one scan: ``report, label, value``."""
-    counted = {spec.name: typed_selected(spec.name) for spec in REPORTS if spec.name != "occurrences"}
-    groups = combined_report_groups(records, counted, _matches(DEFAULT_VALUE), DEFAULT_VALUE)
-    return long_report_rows(groups)
+    return long_report_rows(typed_report_groups(records))
 
 
 TYPED_TRADE_REPORTS_SQL = """
