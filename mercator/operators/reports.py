@@ -165,11 +165,15 @@ class LineChecks:
 
 
 def typed_selected(report: str, year: str = DEFAULT_YEAR, country: str = DEFAULT_COUNTRY, flow: str = DEFAULT_FLOW) -> Column:
-    """Rows of the typed trade table that a report reads."""
+    """Rows of the typed trade table that a report reads.
+
+    Plain equalities, so that Spark hands them to the Parquet scan (a null
+    key is not selected either way).
+    """
     if report == "commodity_flow_total":
-        return _is("year", year)
+        return F.col("year") == F.lit(year)
     if report == "country_export_mean":
-        return _is("country", country) & _is("flow", flow)
+        return (F.col("country") == F.lit(country)) & (F.col("flow") == F.lit(flow))
     return F.lit(True)
 
 
