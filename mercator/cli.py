@@ -1,7 +1,7 @@
 """Command line for the trade jobs.
 
     python -m mercator.cli reports --lines PATH [--text] --out DIR
-    python -m mercator.cli report NAME --lines PATH [--text] --out DIR
+    python -m mercator.cli report NAME --lines PATH [--text] [--strict] --out DIR
     python -m mercator.cli typed-reports --records PATH --out DIR
     python -m mercator.cli ingest --lines PATH [--text] --out DIR
     python -m mercator.cli query NAME --tables DIR --out PATH
@@ -30,7 +30,8 @@ def main(argv=None) -> None:
     for name in ("reports", "report", "ingest"):
         p = sub.add_parser(name)
         if name == "report":
-            p.add_argument("name", choices=sorted(reporting.LINE_REPORT_QUERIES))
+            p.add_argument("name", choices=reporting.LINE_REPORTS)
+            p.add_argument("--strict", action="store_true", help="fail on the first unreadable line")
         p.add_argument("--lines", required=True)
         p.add_argument("--text", action="store_true", help="read delivered text files instead of a table")
         p.add_argument("--out", required=True)
@@ -47,7 +48,7 @@ def main(argv=None) -> None:
     if args.command == "reports":
         reporting.run_line_reports(_lines(spark, args), args.out)
     elif args.command == "report":
-        reporting.run_line_report(_lines(spark, args), args.name, args.out)
+        reporting.run_line_report(_lines(spark, args), args.name, args.out, strict=args.strict)
     elif args.command == "ingest":
         reporting.run_ingest(_lines(spark, args), args.out)
     elif args.command == "typed-reports":

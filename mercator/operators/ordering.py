@@ -26,5 +26,6 @@ def number_in_order(df: DataFrame, order_cols, name: str = "line_no") -> DataFra
     sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
-    numbered = located.join(starts, "_part")
+    # One row per partition: small by construction, so every task gets a copy.
+    numbered = located.join(F.broadcast(starts), "_part")
     return numbered.withColumn(name, F.col("_start") + F.col("_pos") + 1).drop("_row_id", "_part", "_pos", "_start")

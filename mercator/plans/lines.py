@@ -267,15 +267,26 @@ WHERE occurrences > 0
 """
 
 
-def _line_report(lines: DataFrame, report: str, **params) -> DataFrame:
+def line_report(lines: DataFrame, report: str, strict: bool = False, **params) -> DataFrame:
+    """One report's groups over raw lines (key columns and measure).
+
+    By default lines the report cannot read are left out (``rejected_lines``
+    lists them). With ``strict`` the job fails on the first such line
+    instead, naming the report, the reason and the line.
+    """
     spec = REPORTS_BY_NAME[report]
     checks = LineChecks(**params)
-    return _parsed(lines).where(checks.counted(report)).groupBy(*spec.keys).agg(measure(spec))
+    parsed = _parsed(lines)
+    if strict and report != "occurrences":
+        reason = checks.reason(report)
+        message = F.concat(F.lit(f"{report} cannot read line ("), reason, F.lit("): "), F.col("line"))
+        parsed = parsed.where(F.coalesce(F.when(reason.isNotNull(), F.raise_error(message)).cast("boolean"), F.lit(True)))
+    return parsed.where(checks.counted(report)).groupBy(*spec.keys).agg(measure(spec))
 
 
 def yearly_transaction_report(lines: DataFrame) -> DataFrame:
     """Data lines per year text; lines without field 1 are rejected."""
-    return _line_report(lines, "yearly")
+    return line_report(lines, "yearly")
 
 
 YEARLY_TRANSACTION_REPORT_SQL = "WITH " + PARSED_LINES_SQL + """
@@ -285,7 +296,7 @@ SELECT year, count(*) AS transactions FROM parsed WHERE n > 1 AND NOT is_header
 
 def commodity_flow_total_2016_report(lines: DataFrame, year: str = DEFAULT_YEAR) -> DataFrame:
     """Total value per commodity and flow of one year's lines; every group is returned."""
-    return _line_report(lines, "commodity_flow_total", year=year).select("commodity", "flow", "year", "total_price")
+    return line_report(lines, "commodity_flow_total", year=year).select("commodity", "flow", "year", "total_price")
 
 
 COMMODITY_FLOW_TOTAL_2016_REPORT_SQL = "WITH " + PARSED_LINES_SQL + """
@@ -296,7 +307,7 @@ FROM parsed WHERE year = '2016' AND n > 4 AND price_ok GROUP BY commodity, flow,
 
 def commodity_year_mean_price_report(lines: DataFrame) -> DataFrame:
     """Mean value per commodity and year over all readable data lines."""
-    return _line_report(lines, "commodity_year_mean")
+    return line_report(lines, "commodity_year_mean")
 
 
 COMMODITY_YEAR_MEAN_PRICE_REPORT_SQL = "WITH " + PARSED_LINES_SQL + """
@@ -309,7 +320,7 @@ def country_export_mean_price_report(
     lines: DataFrame, country: str = DEFAULT_COUNTRY, flow: str = DEFAULT_FLOW
 ) -> DataFrame:
     """Mean value of one country's exports per commodity, unit type, category and year."""
-    return _line_report(lines, "country_export_mean", country=country, flow=flow)
+    return line_report(lines, "country_export_mean", country=country, flow=flow)
 
 
 COUNTRY_EXPORT_MEAN_PRICE_REPORT_SQL = "WITH " + PARSED_LINES_SQL + """
@@ -321,7 +332,7 @@ GROUP BY commodity, unit_type, category, year
 
 def commodity_unit_year_max_price_report(lines: DataFrame) -> DataFrame:
     """Highest value per commodity, unit type and year, floored at zero."""
-    return _line_report(lines, "max_price")
+    return line_report(lines, "max_price")
 
 
 COMMODITY_UNIT_YEAR_MAX_PRICE_REPORT_SQL = "WITH " + PARSED_LINES_SQL + """
@@ -333,7 +344,7 @@ FROM parsed WHERE NOT is_header AND n > 7 AND price_ok GROUP BY commodity, unit_
 
 def year_flow_transaction_report(lines: DataFrame) -> DataFrame:
     """Data lines per year and flow; lines without field 1 or 4 are rejected."""
-    return _line_report(lines, "year_flow")
+    return line_report(lines, "year_flow")
 
 
 YEAR_FLOW_TRANSACTION_REPORT_SQL = "WITH " + PARSED_LINES_SQL + """

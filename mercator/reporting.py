@@ -10,21 +10,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .operators.reports import LineChecks, quarantine_rows
+from .operators.reports import REPORTS_BY_NAME, LineChecks, quarantine_rows
 from .plans import lines as line_queries
 from .plans import typed as typed_queries
 from .sinks.reports import write_quarantine, write_report, write_reports
 
-# The report query behind each single report job over raw lines.
-LINE_REPORT_QUERIES = {
-    "occurrences": line_queries.value_occurrence_report,
-    "yearly": line_queries.yearly_transaction_report,
-    "commodity_flow_total": line_queries.commodity_flow_total_2016_report,
-    "commodity_year_mean": line_queries.commodity_year_mean_price_report,
-    "country_export_mean": line_queries.country_export_mean_price_report,
-    "max_price": line_queries.commodity_unit_year_max_price_report,
-    "year_flow": line_queries.year_flow_transaction_report,
-}
+# Report names a single report job accepts.
+LINE_REPORTS = ("occurrences", "yearly", "commodity_flow_total", "commodity_year_mean",
+                "country_export_mean", "max_price", "year_flow")
 
 
 def run_line_reports(lines: DataFrame, out_dir: str, **params) -> None:
@@ -44,11 +37,20 @@ def run_line_reports(lines: DataFrame, out_dir: str, **params) -> None:
         groups.unpersist()
 
 
-def run_line_report(lines: DataFrame, report: str, out_dir: str, **params) -> None:
-    """One report job over raw lines: its text report folder and its quarantine."""
-    groups = LINE_REPORT_QUERIES[report](lines, **params)
+def run_line_report(lines: DataFrame, report: str, out_dir: str, strict: bool = False, **params) -> None:
+    """One report job over raw lines: its text report folder and its quarantine.
+
+    With ``strict`` the job fails on the first line the report cannot read,
+    as the original jobs did, and writes no quarantine.
+    """
+    if report == "occurrences":
+        groups = line_queries.value_occurrence_report(lines, **params)
+    else:
+        groups = line_queries.line_report(lines, report, strict=strict, **params)
+        spec = REPORTS_BY_NAME[report]
+        groups = groups.select(*spec.keys, spec.value_column)
     write_report(groups, report, os.path.join(out_dir, "report"))
-    if report != "occurrences":
+    if report != "occurrences" and not strict:
         checks = LineChecks(**params)
         rejected = line_queries.rejected_lines(lines, checks.year, checks.country, checks.flow)
         write_quarantine(rejected.where(F.col("report") == report), os.path.join(out_dir, "quarantine"))

@@ -80,3 +80,27 @@ def test_malformed_line_fitness(spark, case, line, expected):
     assert rejected == {rep for rep, ok in zip(CHECKED_REPORTS, expected) if not ok}
     # Every job still runs over the file and leaves the golden groups untouched.
     assert L.all_trade_reports(lines).count() >= 1
+
+
+def test_strict_report_fails_on_an_unreadable_line(spark, scratch):
+    lines = lines_table(spark, GOLDEN_LINES + ["Brazil;2016;01;Tea;Export;abc;1;kg;1;food"])
+    with pytest.raises(Exception, match="bad_price"):
+        L.line_report(lines, "max_price", strict=True).collect()
+    assert L.line_report(lines_table(spark, GOLDEN_LINES), "max_price", strict=True).count() == 8
+    # The same line does not bother a job that does not read its price.
+    assert L.line_report(lines, "year_flow", strict=True).count() == 5
+
+
+def test_command_line_writes_reports_from_text_files(spark, scratch):
+    from mercator import cli
+
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    write_text_file(inbox, "trades_0.csv", GOLDEN_LINES)
+    out = os.path.join(scratch, "out")
+    cli.main(["reports", "--lines", inbox, "--text", "--out", out])
+    assert _read_report_folder(os.path.join(out, "reports", "report=commodity_year_mean")) == GOLDEN_REPORTS[
+        "commodity_year_mean"
+    ]
+    cli.main(["report", "year_flow", "--lines", inbox, "--text", "--strict", "--out", os.path.join(scratch, "yf")])
+    assert _read_report_folder(os.path.join(scratch, "yf", "report")) == GOLDEN_REPORTS["year_flow"]
