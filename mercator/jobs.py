@@ -8,10 +8,11 @@ itself lives in ``mercator.plans`` (batch) and ``mercator.streaming``.
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import lines as L
+from .plans import quality as Q
 from .plans import typed as T
 from .session import work_dir
 from .sources.streams import read_feed_stream
-from .sources.tables import read_trade_lines, read_trade_records, table_path
+from .sources.tables import read_trade_feed, read_trade_lines, read_trade_records, table_path
 from .streaming.feed import (
     FITNESS_SCHEMA,
     INGEST_SCHEMA,
@@ -236,3 +237,22 @@ def stream_ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = start_feed_ingest(feed, out, AVAILABLE_NOW)
     run.await_completion()
     return run.read_result(spark, INGEST_SCHEMA)
+
+
+# Data quality checks.
+
+
+def redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.redelivered_lines(_lines(spark, tables_dir))
+
+
+def feed_resends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.feed_resends(read_trade_feed(spark, table_path(tables_dir, "trade_feed")))
+
+
+def late_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.late_feed_messages(read_trade_feed(spark, table_path(tables_dir, "trade_feed")))
+
+
+def commodity_code_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.commodity_code_descriptions(_records(spark, tables_dir))

@@ -8,6 +8,7 @@ import pytest
 from mercator import jobs
 from mercator.functions import java_double_text
 from mercator.plans import lines as L
+from mercator.plans import quality as Q
 from mercator.plans import typed as T
 from mercator.streaming.feed import FEED_REPORT_SQL
 
@@ -84,6 +85,10 @@ CASES = {
     ),
     "stream_ingest_feed_lines": (jobs.stream_ingest_feed_lines, FEED_REPORT_SQL["ingest"]),
     "stream_line_fitness": (jobs.stream_line_fitness, FEED_REPORT_SQL["fitness"]),
+    "redelivered_lines": (jobs.redelivered_lines, Q.REDELIVERED_LINES_SQL),
+    "feed_resends": (jobs.feed_resends, Q.FEED_RESENDS_SQL),
+    "late_feed_messages": (jobs.late_feed_messages, Q.LATE_FEED_MESSAGES_SQL),
+    "commodity_code_descriptions": (jobs.commodity_code_descriptions, Q.COMMODITY_CODE_DESCRIPTIONS_SQL),
 }
 
 
@@ -128,3 +133,12 @@ def test_max_price_report_text_against_python(spark, scale):
     rows = jobs.max_price_report_text(spark, tables).orderBy("line_no").collect()
     assert [r.line_no for r in rows] == list(range(1, len(texts) + 1))
     assert [r.text for r in rows] == texts
+
+
+def test_late_messages_across_many_offset_buckets(spark):
+    from mercator.sources.tables import read_trade_feed, table_path
+
+    tables = data_dir("sf0.01")
+    feed = read_trade_feed(spark, table_path(tables, "trade_feed"))
+    small_buckets = Q.late_feed_messages(feed, bucket=37)
+    assert compare_with_sql(small_buckets, Q.LATE_FEED_MESSAGES_SQL, tables) == []
