@@ -220,17 +220,20 @@ def combined_report_groups(
     floored maximum.
     """
     line = F.lit(None).cast("string") if rejects else None
+    counts = df.withColumn("_matches", matches)
     emissions = []
     for spec in REPORTS:
         if spec.name == "occurrences":
-            emissions.append(_emission(spec.name, matches > 0, [F.lit(value)], matches, F.lit(None), line))
+            found = F.col("_matches")
+            emissions.append(_emission(spec.name, found > 0, [F.lit(value)], found, F.lit(None), line))
         else:
             price = F.col("price") if spec.reads_price else F.lit(None)
             emissions.append(_emission(spec.name, counted[spec.name], list(spec.keys), F.lit(1), price, line))
     for report, reason in (rejects or {}).items():
         keys = [F.lit(report), reason, *[F.col(c) for c in position]]
         emissions.append(_emission(QUARANTINE, reason.isNotNull(), keys, F.lit(1), F.lit(None), F.col("line")))
-    rows = df.select(F.inline(F.filter(F.array(*emissions), lambda e: e.isNotNull())))
+    emitted = counts.select(F.explode(F.array(*emissions)).alias("_e")).where(F.col("_e").isNotNull())
+    rows = emitted.select("_e.*")
     keys = ["report", *[f"k{i + 1}" for i in range(MAX_KEYS)]] + (["line"] if rejects else [])
     return rows.groupBy(*keys).agg(
         F.sum("n").alias("n"),
