@@ -317,7 +317,7 @@ def render_price_text(records: DataFrame) -> DataFrame:
     """
     price = F.col("price")
     zero_text = F.when(price == 0.0, price.cast("string")).alias("_zero")
-    distinct = records.select("price", zero_text).groupBy("price", "_zero").agg(F.lit(1).alias("_one"))
+    distinct = records.select("price", zero_text).distinct()
     restored = F.when(F.col("_zero") == "-0.0", F.lit(-0.0)).otherwise(price)
     values = distinct.select(restored.alias("price"))
     return values.select("price", render_double("price").alias("text"))

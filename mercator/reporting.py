@@ -16,8 +16,7 @@ from .plans import typed as typed_queries
 from .sinks.reports import write_quarantine, write_report, write_reports
 
 # Report names a single report job accepts.
-LINE_REPORTS = ("occurrences", "yearly", "commodity_flow_total", "commodity_year_mean",
-                "country_export_mean", "max_price", "year_flow")
+LINE_REPORTS = tuple(REPORTS_BY_NAME)
 
 
 def run_line_reports(lines: DataFrame, out_dir: str, **params) -> None:
