@@ -39,8 +39,8 @@ def run_line_reports(lines: DataFrame, out_dir: str, **params) -> None:
 def run_line_report(lines: DataFrame, report: str, out_dir: str, strict: bool = False, **params) -> None:
     """One report job over raw lines: its text report folder and its quarantine.
 
-    With ``strict`` the job fails on the first line the report cannot read,
-    as the original jobs did, and writes no quarantine.
+    With ``strict`` the job fails on the first line the report cannot read
+    and writes no quarantine.
     """
     if report == "occurrences":
         groups = line_queries.value_occurrence_report(lines, **params)

@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference SQL run on DuckDB."""
+"""Comparing Spark results with the same result stated in SQL and run on DuckDB."""
 
 import math
 import os
@@ -73,7 +73,7 @@ def diff_rows(actual, expected, limit: int = 5):
 
 
 def compare_with_sql(df, sql: str, tables_dir: str):
-    """Differences between a Spark DataFrame and reference SQL on the same tables."""
+    """Differences between a Spark DataFrame and a SQL statement of its result on the same tables."""
     names, expected = duckdb_rows(sql, tables_dir)
     if list(df.columns) != names:
         return [f"columns {df.columns} != {names}"]

@@ -1,4 +1,4 @@
-"""Every query against reference SQL on DuckDB, over the shared test tables."""
+"""Every query against its result stated in SQL and run on DuckDB, over the shared test tables."""
 
 import math
 
@@ -94,7 +94,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_its_sql(spark, name, scale):
     job, sql = CASES[name]
     tables = data_dir(scale)
     assert compare_with_sql(job(spark, tables), sql, tables) == []
