@@ -1,10 +1,10 @@
 """Command line for the trade jobs.
 
-    python -m mercator.cli reports --lines PATH [--text] --out DIR
-    python -m mercator.cli report NAME --lines PATH [--text] [--strict] --out DIR
-    python -m mercator.cli typed-reports --records PATH --out DIR
-    python -m mercator.cli ingest --lines PATH [--text] --out DIR
-    python -m mercator.cli query NAME --tables DIR --out PATH
+    python -m mercator reports --lines PATH [--text] --out DIR
+    python -m mercator report NAME --lines PATH [--text] [--strict] --out DIR
+    python -m mercator typed-reports --records PATH --out DIR
+    python -m mercator ingest --lines PATH [--text] --out DIR
+    python -m mercator query NAME --tables DIR --out PATH
 
 ``--lines`` is a ``trade_lines`` Parquet table, or with ``--text`` the
 delivered text files themselves. ``query`` runs any named job over a folder

@@ -92,7 +92,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_its_sql(spark, name, scale):
     job, sql = CASES[name]
