@@ -81,6 +81,17 @@ def label(spec: ReportSpec, keys=None) -> Column:
     return F.format_string(spec.template, *cols)
 
 
+# Fields (zero-based) each report reads from a line it selects, besides field 1.
+NEEDED_FIELDS = {
+    "yearly": (),
+    "commodity_flow_total": (3, 4, 5),
+    "commodity_year_mean": (3, 5),
+    "country_export_mean": (3, 5, 7, 9),
+    "max_price": (3, 5, 7),
+    "year_flow": (4,),
+}
+
+
 class LineChecks:
     """Rules deciding, per parsed line and report, whether the line is counted,
     rejected for a missing field, or rejected for a bad price.
@@ -115,16 +126,6 @@ class LineChecks:
             return data & _is("country", self.country) & _is("flow", self.flow)
         return data
 
-    def _needed_fields(self, report: str) -> tuple:
-        return {
-            "yearly": (),
-            "commodity_flow_total": (3, 4, 5),
-            "commodity_year_mean": (3, 5),
-            "country_export_mean": (3, 5, 7, 9),
-            "max_price": (3, 5, 7),
-            "year_flow": (4,),
-        }[report]
-
     def missing_field(self, report: str) -> Column:
         """The report reads a field this line does not have."""
         missing = ~self.has(1)
@@ -132,7 +133,7 @@ class LineChecks:
             # The country is compared first, then the flow of that country's lines.
             country_line = self.data_line() & _is("country", self.country)
             missing = missing | (country_line & ~self.has(4))
-        needed = self._needed_fields(report)
+        needed = NEEDED_FIELDS[report]
         if needed:
             missing = missing | (self._selected(report) & ~self.has(*needed))
         return missing
@@ -151,7 +152,7 @@ class LineChecks:
 
     def counted(self, report: str) -> Column:
         """The line contributes to one of the report's groups."""
-        needed = self._needed_fields(report)
+        needed = NEEDED_FIELDS[report]
         cond = self._selected(report) & self.has(*needed)
         if REPORTS_BY_NAME[report].reads_price:
             cond = cond & F.col("price_ok")
