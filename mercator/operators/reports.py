@@ -97,71 +97,93 @@ class LineChecks:
     rejected for a missing field, or rejected for a bad price.
 
     All expressions read the columns added by ``parse_trade_lines`` and are
-    never null.
+    never null. Each expression is built once per instance and reused, which
+    keeps the plans of jobs that check every report small.
     """
 
     def __init__(self, year: str = DEFAULT_YEAR, country: str = DEFAULT_COUNTRY, flow: str = DEFAULT_FLOW):
         self.year = year
         self.country = country
         self.flow = flow
+        self._built = {}
 
-    @staticmethod
-    def has(*indexes: int) -> Column:
-        cond = F.lit(True)
-        for i in indexes:
-            cond = cond & (F.col("field_count") > i)
-        return cond
+    def _once(self, key, build) -> Column:
+        if key not in self._built:
+            self._built[key] = build()
+        return self._built[key]
 
-    @staticmethod
-    def data_line() -> Column:
+    def has(self, *indexes: int) -> Column:
+        """The line has every field in ``indexes``: only the largest index matters."""
+        if not indexes:
+            return F.lit(True)
+        return self._once(("has", max(indexes)), lambda: F.col("field_count") > max(indexes))
+
+    def data_line(self) -> Column:
         """A line with field 1 that is not a header."""
-        return LineChecks.has(1) & ~F.col("is_header")
+        return self._once(("data",), lambda: self.has(1) & ~F.col("is_header"))
 
     def _selected(self, report: str) -> Column:
         """Data lines the report selects, before its field and price checks."""
-        data = self.data_line()
-        if report == "commodity_flow_total":
-            return data & _is("year", self.year)
-        if report == "country_export_mean":
-            return data & _is("country", self.country) & _is("flow", self.flow)
-        return data
+
+        def build():
+            data = self.data_line()
+            if report == "commodity_flow_total":
+                return data & _is("year", self.year)
+            if report == "country_export_mean":
+                return data & _is("country", self.country) & _is("flow", self.flow)
+            return data
+
+        return self._once(("selected", report), build)
 
     def missing_field(self, report: str) -> Column:
         """The report reads a field this line does not have."""
-        missing = ~self.has(1)
-        if report == "country_export_mean":
-            # The country is compared first, then the flow of that country's lines.
-            country_line = self.data_line() & _is("country", self.country)
-            missing = missing | (country_line & ~self.has(4))
-        needed = NEEDED_FIELDS[report]
-        if needed:
-            missing = missing | (self._selected(report) & ~self.has(*needed))
-        return missing
+
+        def build():
+            missing = ~self.has(1)
+            if report == "country_export_mean":
+                # The country is compared first, then the flow of that country's lines.
+                country_line = self.data_line() & _is("country", self.country)
+                missing = missing | (country_line & ~self.has(4))
+            needed = NEEDED_FIELDS[report]
+            if needed:
+                missing = missing | (self._selected(report) & ~self.has(*needed))
+            return missing
+
+        return self._once(("missing", report), build)
 
     def bad_price(self, report: str) -> Column:
         """The report needs this line's price, which is present but not a number."""
         if not REPORTS_BY_NAME[report].reads_price:
             return F.lit(False)
-        return ~self.missing_field(report) & self._selected(report) & ~F.col("price_ok")
+        return self._once(
+            ("bad", report),
+            lambda: ~self.missing_field(report) & self._selected(report) & ~F.col("price_ok"),
+        )
 
     def ok(self, report: str) -> Column:
         """The report can read this line (it counts it or ignores it)."""
         if report == "occurrences":
             return F.lit(True)
-        return ~(self.missing_field(report) | self.bad_price(report))
+        return self._once(("ok", report), lambda: ~(self.missing_field(report) | self.bad_price(report)))
 
     def counted(self, report: str) -> Column:
         """The line contributes to one of the report's groups."""
-        needed = NEEDED_FIELDS[report]
-        cond = self._selected(report) & self.has(*needed)
-        if REPORTS_BY_NAME[report].reads_price:
-            cond = cond & F.col("price_ok")
-        return cond
+
+        def build():
+            cond = self._selected(report) & self.has(*NEEDED_FIELDS[report])
+            if REPORTS_BY_NAME[report].reads_price:
+                cond = cond & F.col("price_ok")
+            return cond
+
+        return self._once(("counted", report), build)
 
     def reason(self, report: str) -> Column:
         """Why the report rejects this line, or null when it does not."""
-        return F.when(self.missing_field(report), F.lit("missing_field")).when(
-            self.bad_price(report), F.lit("bad_price")
+        return self._once(
+            ("reason", report),
+            lambda: F.when(self.missing_field(report), F.lit("missing_field")).when(
+                self.bad_price(report), F.lit("bad_price")
+            ),
         )
 
 

@@ -77,7 +77,7 @@ def parse_price_field(lines: DataFrame) -> DataFrame:
     """Field 5 of every line that has one (headers included), parsed as a trade value."""
     return (
         _parsed(lines)
-        .where(LineChecks.has(5))
+        .where(F.col("field_count") > 5)
         .select("source_file", "byte_offset", "price_text", "price", F.col("price_ok").alias("ok"))
     )
 
@@ -186,7 +186,7 @@ def file_quality_summary(
             F.count_if(F.col("is_header")).alias("headers"),
             F.count_if(F.col("line") == "").alias("blank_lines"),
             F.count_if(data & (F.col("field_count") < len(FIELD_POSITIONS))).alias("short_lines"),
-            F.count_if(data & LineChecks.has(5) & ~F.col("price_ok")).alias("bad_price_lines"),
+            F.count_if(data & checks.has(5) & ~F.col("price_ok")).alias("bad_price_lines"),
             F.count_if(~all_ok).alias("rejected_any"),
             F.max_by(end, "byte_offset").cast("long").alias("bytes"),
         )

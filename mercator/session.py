@@ -26,7 +26,18 @@ DEFAULT_CONF = {
 
 
 def build_session(app_name: str = "mercator", master: str = None, conf: dict = None) -> SparkSession:
-    """Get or create a session with the job defaults; ``conf`` overrides them."""
+    """Create a session with the job defaults, ``conf`` overriding them.
+
+    When a session is already running (a notebook, a test suite, a job that
+    calls another), it is returned with its own settings; only ``conf`` is
+    applied to it.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        for key, value in (conf or {}).items():
+            active.conf.set(key, value)
+        ensure_checkpoint_dir(active)
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

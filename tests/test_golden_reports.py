@@ -104,3 +104,11 @@ def test_command_line_writes_reports_from_text_files(spark, scratch):
     ]
     cli.main(["report", "year_flow", "--lines", inbox, "--text", "--strict", "--out", os.path.join(scratch, "yf")])
     assert _read_report_folder(os.path.join(scratch, "yf", "report")) == GOLDEN_REPORTS["year_flow"]
+
+
+def test_building_a_session_keeps_a_running_one_as_it_is(spark):
+    from mercator.session import build_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert build_session("another") is spark
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
