@@ -59,13 +59,13 @@ parsed AS (
 PARSED_LINES_SQL = parsed_lines_sql()
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    return parse_trade_lines(lines)
+def _parsed(lines: DataFrame, with_price: bool = True) -> DataFrame:
+    return parse_trade_lines(lines, with_price=with_price)
 
 
 def split_trade_lines(lines: DataFrame) -> DataFrame:
     """Each line as an array of fields, with its file and position."""
-    return _parsed(lines).select("source_file", "byte_offset", "fields")
+    return _parsed(lines, with_price=False).select("source_file", "byte_offset", "fields")
 
 
 SPLIT_TRADE_LINES_SQL = """
@@ -90,7 +90,7 @@ SELECT source_file, byte_offset, price_text, price, price_ok AS ok FROM parsed W
 def header_lines(lines: DataFrame) -> DataFrame:
     """Header lines wherever they occur, flagged when they open their file."""
     return (
-        _parsed(lines)
+        _parsed(lines, with_price=False)
         .where("is_header")
         .select("source_file", "byte_offset", (F.col("byte_offset") == 0).alias("at_start"))
     )
@@ -241,7 +241,7 @@ def field_value_counts(lines: DataFrame) -> DataFrame:
     Frequent values (the empty field, a common country) are pre-counted in
     each task before the shuffle, so skew does not concentrate rows.
     """
-    values = _parsed(lines).select(F.explode("fields").alias("value"))
+    values = _parsed(lines, with_price=False).select(F.explode("fields").alias("value"))
     return values.groupBy("value").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
@@ -254,7 +254,7 @@ GROUP BY value
 
 def value_occurrence_report(lines: DataFrame, value: str = DEFAULT_VALUE) -> DataFrame:
     """Fields equal to ``value`` over all lines, in any position; one row, or none."""
-    total = _parsed(lines).agg(F.sum(_value_matches(value)).cast("long").alias("occurrences"))
+    total = _parsed(lines, with_price=False).agg(F.sum(_value_matches(value)).cast("long").alias("occurrences"))
     return total.where(F.col("occurrences") > 0).select(F.lit(value).alias("value"), "occurrences")
 
 
@@ -276,7 +276,7 @@ def line_report(lines: DataFrame, report: str, strict: bool = False, **params) -
     """
     spec = REPORTS_BY_NAME[report]
     checks = LineChecks(**params)
-    parsed = _parsed(lines)
+    parsed = _parsed(lines, with_price=spec.reads_price)
     if strict and report != "occurrences":
         reason = checks.reason(report)
         message = F.concat(F.lit(f"{report} cannot read line ("), reason, F.lit("): "), F.col("line"))
