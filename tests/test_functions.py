@@ -38,6 +38,11 @@ NUMBER_CASES = [
     ("1e-3", True, 0.001),
     ("NaN", True, float("nan")),
     ("Infinity", True, float("inf")),
+    ("1e400", True, float("inf")),
+    ("-1e400", True, float("-inf")),
+    ("1e-400", True, 0.0),
+    ("00012", True, 12.0),
+    ("+.5e-3", True, 0.0005),
     ("-Infinity", True, float("-inf")),
     ("", False, None),
     ("1,5", False, None),

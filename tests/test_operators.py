@@ -19,6 +19,11 @@ def test_number_in_order_matches_a_sorted_enumeration(spark):
     assert sorted((r.line_no, r.text) for r in rows) == list(enumerate(expected, start=1))
 
 
+def test_number_in_order_of_nothing_is_empty(spark):
+    df = spark.createDataFrame([], "text string")
+    assert number_in_order(df, "text").count() == 0
+
+
 def test_top_with_ties_keeps_ties_and_ignores_nan(spark):
     rows = [
         ("Export", "a", 5.0),
