@@ -100,7 +100,7 @@ def test_query_matches_its_sql(spark, name, scale):
     assert compare_with_sql(job(spark, tables), sql, tables) == []
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_render_price_text_against_python(spark, scale):
     tables = data_dir(scale)
     prices = duckdb.sql(f"SELECT price FROM read_parquet('{tables}/trade_records.parquet')").fetchall()
@@ -119,7 +119,7 @@ def test_render_price_text_against_python(spark, scale):
     assert got == expected
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_max_price_report_text_against_python(spark, scale):
     tables = data_dir(scale)
     sql = "WITH " + L.PARSED_LINES_SQL + """
