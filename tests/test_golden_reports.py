@@ -8,7 +8,7 @@ from mercator.operators.reports import CHECKED_REPORTS
 from mercator.plans import lines as L
 from mercator.reporting import run_line_report, run_line_reports
 from mercator.sources.delivered import read_delivered_lines
-from mercator.sinks.reports import write_report
+from mercator.sinks.reports import write_report, write_reports
 
 from .golden import GOLDEN_LINES, GOLDEN_REPORTS, MALFORMED, lines_table, write_text_file
 
@@ -112,3 +112,35 @@ def test_building_a_session_keeps_a_running_one_as_it_is(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     assert build_session("another") is spark
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_report_parts_read_by_name_give_the_whole_order(spark, scratch):
+    import random
+
+    from mercator.plans import typed as T
+
+    rnd = random.Random(5)
+    words = ["Açaí", "Iron", "Iron (raw)", "Coffee", "coffee", " Tea", "Øst", "Brazil nuts"]
+    rows = [
+        ("C", str(2005 + rnd.randint(0, 13)), "1", f"{rnd.choice(words)} {rnd.randint(0, 400)}", "Export",
+         float(rnd.randint(-5, 10**6)), None, rnd.choice(["kg", "", "items"]), None, "cat")
+        for _ in range(6000)
+    ]
+    records = spark.createDataFrame(
+        rows,
+        "country string, year string, commodity_code string, commodity string, flow string, price double, "
+        "weight_kg double, unit_type string, quantity double, category string",
+    )
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = os.path.join(scratch, "reports")
+        write_reports(T.typed_report_groups(records), out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    folder = os.path.join(out, "report=max_price")
+    assert len(glob.glob(os.path.join(folder, "part-*"))) > 1
+    lines = _read_report_folder(folder)
+    labels = [line.split("\t")[0].encode("utf-8") for line in lines]
+    assert labels == sorted(labels)
+    assert len(lines) == T.max_price_by_commodity_unit_year(records).count()
