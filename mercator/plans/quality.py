@@ -23,14 +23,22 @@ def _data_text(line) -> F.Column:
 
 def _repeats(df: DataFrame, order_cols, payload_cols) -> DataFrame:
     """Rows whose ``line`` equals that of an earlier row in ``order_cols`` order,
-    with the ``first_*`` values of that earliest row."""
+    with the ``first_*`` values of that earliest row.
+
+    Copies are counted with a hash aggregation (a fixed-width count, so no
+    sort of the text); only rows whose text repeats go on to find their
+    first copy, so the sort-based ``min`` over positions sees those rows alone.
+    """
     data = df.where(_data_text("line"))
+    copies = data.groupBy("line").agg(F.count(F.lit(1)).alias("_copies"))
+    repeated_text = copies.where(F.col("_copies") > 1).select(F.col("line").alias("_line"))
+    repeated = data.join(repeated_text, data["line"] == repeated_text["_line"], "left_semi")
     earliest = F.min(F.struct(*[F.col(c) for c in order_cols + payload_cols]))
-    firsts = data.groupBy("line").agg(earliest.alias("_first"), F.count(F.lit(1)).alias("_copies"))
-    firsts = firsts.where(F.col("_copies") > 1).select(
+    firsts = repeated.groupBy("line").agg(earliest.alias("_first"))
+    firsts = firsts.select(
         F.col("line").alias("_line"), *[F.col(f"_first.{c}").alias(f"first_{c}") for c in order_cols + payload_cols]
     )
-    joined = data.join(firsts, data["line"] == firsts["_line"])
+    joined = repeated.join(firsts, repeated["line"] == firsts["_line"])
     is_first = None
     for c in order_cols:
         same = F.col(c) == F.col(f"first_{c}")
