@@ -26,7 +26,6 @@ FIELD_POSITIONS = {
     "category": 9,
 }
 
-FIELD_NAMES = tuple(FIELD_POSITIONS)
 
 # Text columns of the typed trade table that value searches examine.
 TEXT_COLUMNS = ("country", "year", "commodity_code", "commodity", "flow", "unit_type", "category")
