@@ -144,3 +144,33 @@ def test_report_parts_read_by_name_give_the_whole_order(spark, scratch):
     labels = [line.split("\t")[0].encode("utf-8") for line in lines]
     assert labels == sorted(labels)
     assert len(lines) == T.max_price_by_commodity_unit_year(records).count()
+
+
+def test_ingest_job_writes_typed_table_and_quarantine(spark, scratch):
+    from mercator.reporting import run_ingest
+
+    extra = ["Brazil;2016;01;Tea;Export;abc;1;kg;1;food", "Chile;2015", ""]
+    lines = lines_table(spark, GOLDEN_LINES + extra)
+    out = os.path.join(scratch, "ingest")
+    run_ingest(lines, out)
+    typed = spark.read.parquet(os.path.join(out, "trade_records"))
+    assert typed.count() == len(GOLDEN_LINES) - 2 + len(extra)
+    assert typed.where(F.col("price").isNull()).count() == 3
+    reasons = {r.line: r.reason for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+    assert reasons == {extra[0]: "bad_price", extra[1]: "missing_field", extra[2]: "missing_field"}
+
+
+def test_typed_report_job_matches_the_line_reports(spark, scratch):
+    from mercator.plans import lines as line_plans
+    from mercator.reporting import run_typed_reports
+
+    records = line_plans.ingest_trade_lines(lines_table(spark, GOLDEN_LINES)).drop("source_file", "byte_offset")
+    records = records.withColumn("weight_kg", F.col("weight_kg").try_cast("double")).withColumn(
+        "quantity", F.col("quantity").try_cast("double")
+    )
+    out = os.path.join(scratch, "typed")
+    run_typed_reports(records, out)
+    for report, expected in GOLDEN_REPORTS.items():
+        if report == "occurrences":
+            continue  # the typed table has fewer text columns than a line has fields
+        assert _read_report_folder(os.path.join(out, f"report={report}")) == expected, report
