@@ -4,6 +4,7 @@
     python -m mercator report NAME --lines PATH [--text] [--strict] --out DIR
     python -m mercator typed-reports --records PATH --out DIR
     python -m mercator ingest --lines PATH [--text] --out DIR
+    python -m mercator validate --lines PATH [--text] --out DIR
     python -m mercator query NAME --tables DIR --out PATH
 
 ``--lines`` is a ``trade_lines`` Parquet table, or with ``--text`` the
@@ -27,7 +28,7 @@ def _lines(spark, args):
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="mercator", description="Commodity trade reports on Spark")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("reports", "report", "ingest"):
+    for name in ("reports", "report", "ingest", "validate"):
         p = sub.add_parser(name)
         if name == "report":
             p.add_argument("name", choices=reporting.LINE_REPORTS)
@@ -51,6 +52,8 @@ def main(argv=None) -> None:
         reporting.run_line_report(_lines(spark, args), args.name, args.out, strict=args.strict)
     elif args.command == "ingest":
         reporting.run_ingest(_lines(spark, args), args.out)
+    elif args.command == "validate":
+        reporting.run_validation(_lines(spark, args), args.out)
     elif args.command == "typed-reports":
         reporting.run_typed_reports(read_trade_records(spark, args.records), args.out)
     else:

@@ -55,6 +55,19 @@ def run_line_report(lines: DataFrame, report: str, out_dir: str, strict: bool =
         write_quarantine(rejected.where(F.col("report") == report), os.path.join(out_dir, "quarantine"))
 
 
+def run_validation(lines: DataFrame, out_dir: str, **params) -> None:
+    """Check every line and file before reports are published.
+
+    Writes ``out_dir/fitness`` (per line, which report jobs can read it) and
+    ``out_dir/files`` (per delivered file: lines, headers, blank, short and
+    bad-price lines, lines some report rejects, and size in bytes).
+    """
+    checks = LineChecks(**params)
+    args = (checks.year, checks.country, checks.flow)
+    line_queries.line_query_fitness(lines, *args).write.parquet(os.path.join(out_dir, "fitness"))
+    line_queries.file_quality_summary(lines, *args).write.parquet(os.path.join(out_dir, "files"))
+
+
 def run_typed_reports(records: DataFrame, out_dir: str) -> None:
     """All seven reports from the typed table in one read, as text report folders."""
     write_reports(typed_queries.typed_report_groups(records), out_dir)

@@ -174,3 +174,22 @@ def test_typed_report_job_matches_the_line_reports(spark, scratch):
         if report == "occurrences":
             continue  # the typed table has fewer text columns than a line has fields
         assert _read_report_folder(os.path.join(out, f"report={report}")) == expected, report
+
+
+def test_validation_job_and_numbered_text_folder(spark, scratch):
+    from mercator import cli
+    from mercator.sinks.reports import write_text_lines
+
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    write_text_file(inbox, "trades_0.csv", GOLDEN_LINES + ["Chile;2015"])
+    out = os.path.join(scratch, "checks")
+    cli.main(["validate", "--lines", inbox, "--text", "--out", out])
+    files = spark.read.parquet(os.path.join(out, "files")).collect()
+    assert [(r.lines, r.headers, r.short_lines, r.rejected_any) for r in files] == [(len(GOLDEN_LINES) + 1, 2, 1, 1)]
+    assert spark.read.parquet(os.path.join(out, "fitness")).count() == len(GOLDEN_LINES) + 1
+
+    numbered = L.max_price_report_text(lines_table(spark, GOLDEN_LINES))
+    path = os.path.join(scratch, "max_price_text")
+    write_text_lines(numbered, path)
+    assert _read_report_folder(path) == GOLDEN_REPORTS["max_price"]
