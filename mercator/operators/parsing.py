@@ -50,5 +50,5 @@ def parse_trade_lines(df: DataFrame, line_col: str = "line", with_price: bool =
     rows = split.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.struct(*parts))))
     if not with_price:
         return rows
-    price = F.when(F.col("price_ok"), F.col("_price_cast"))
-    return rows.withColumn("price", price).drop("_price_cast")
+    price = F.when(F.col("price_ok"), F.col("_price_cast")).alias("price")
+    return rows.select(*[F.col(c) for c in rows.columns if c != "_price_cast"], price)
