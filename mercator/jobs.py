@@ -14,9 +14,11 @@ from .session import work_dir
 from .sources.streams import read_feed_stream
 from .sources.tables import read_trade_feed, read_trade_lines, read_trade_records, table_path
 from .streaming.feed import (
+    DAILY_SENDER_SCHEMA,
     FITNESS_SCHEMA,
     INGEST_SCHEMA,
     REPORT_SCHEMAS,
+    start_feed_daily_senders,
     start_feed_fitness,
     start_feed_ingest,
     start_feed_report,
@@ -239,6 +241,14 @@ def stream_ingest_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.read_result(spark, INGEST_SCHEMA)
 
 
+def stream_daily_sender_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_daily_sender_messages")
+    feed = read_feed_stream(spark, table_path(tables_dir, "trade_feed"))
+    run = start_feed_daily_senders(feed, out, AVAILABLE_NOW)
+    run.await_completion()
+    return run.read_result(spark, DAILY_SENDER_SCHEMA)
+
+
 # Data quality checks.
 
 

@@ -10,7 +10,7 @@ from mercator.functions import java_double_text
 from mercator.plans import lines as L
 from mercator.plans import quality as Q
 from mercator.plans import typed as T
-from mercator.streaming.feed import FEED_REPORT_SQL
+from mercator.streaming.feed import DAILY_SENDER_MESSAGES_SQL, FEED_REPORT_SQL
 
 from .compare import compare_with_sql, data_dir
 
@@ -85,6 +85,7 @@ CASES = {
     ),
     "stream_ingest_feed_lines": (jobs.stream_ingest_feed_lines, FEED_REPORT_SQL["ingest"]),
     "stream_line_fitness": (jobs.stream_line_fitness, FEED_REPORT_SQL["fitness"]),
+    "stream_daily_sender_messages": (jobs.stream_daily_sender_messages, DAILY_SENDER_MESSAGES_SQL),
     "redelivered_lines": (jobs.redelivered_lines, Q.REDELIVERED_LINES_SQL),
     "feed_resends": (jobs.feed_resends, Q.FEED_RESENDS_SQL),
     "late_feed_messages": (jobs.late_feed_messages, Q.LATE_FEED_MESSAGES_SQL),
