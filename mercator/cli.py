@@ -21,6 +21,15 @@ from .sources.delivered import read_delivered_lines
 from .sources.tables import read_trade_lines, read_trade_records
 
 
+def job_names() -> list:
+    """Names of the jobs ``query`` can run: the functions defined in ``mercator.jobs``."""
+    return sorted(
+        name
+        for name, value in vars(jobs).items()
+        if not name.startswith("_") and callable(value) and getattr(value, "__module__", "") == jobs.__name__
+    )
+
+
 def _lines(spark, args):
     return read_delivered_lines(spark, args.lines) if args.text else read_trade_lines(spark, args.lines)
 
@@ -40,7 +49,7 @@ def main(argv=None) -> None:
     p.add_argument("--records", required=True)
     p.add_argument("--out", required=True)
     p = sub.add_parser("query")
-    p.add_argument("name")
+    p.add_argument("name", choices=job_names(), metavar="NAME")
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     args = parser.parse_args(argv)

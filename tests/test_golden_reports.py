@@ -193,3 +193,13 @@ def test_validation_job_and_numbered_text_folder(spark, scratch):
     path = os.path.join(scratch, "max_price_text")
     write_text_lines(numbered, path)
     assert _read_report_folder(path) == GOLDEN_REPORTS["max_price"]
+
+
+def test_command_line_lists_only_known_jobs(scratch):
+    from mercator import cli
+
+    names = cli.job_names()
+    assert "all_trade_reports" in names and "stream_daily_sender_messages" in names
+    assert "read_trade_lines" not in names and "table_path" not in names
+    with pytest.raises(SystemExit):
+        cli.main(["query", "no_such_job", "--tables", scratch, "--out", os.path.join(scratch, "x")])
