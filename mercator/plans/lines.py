@@ -141,11 +141,11 @@ def rejected_lines(
     verdicts = F.array(
         *[F.struct(F.lit(r).alias("report"), checks.reason(r).alias("reason")) for r in CHECKED_REPORTS]
     )
-    rejected = F.filter(verdicts, lambda v: v["reason"].isNotNull())
     return (
         _parsed(lines)
-        .select("source_file", "byte_offset", "line", F.inline(rejected))
-        .select("source_file", "byte_offset", "report", "reason", "line")
+        .select("source_file", "byte_offset", "line", F.explode(verdicts).alias("_v"))
+        .where(F.col("_v.reason").isNotNull())
+        .select("source_file", "byte_offset", "_v.report", "_v.reason", "line")
     )
 
 
