@@ -34,8 +34,7 @@ class Raked(NamedTuple):
 
 def token_count(text: Column) -> Column:
     """Words between white space; 0 for null and blank texts."""
-    trimmed = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
-    return F.when(trimmed == "", 0).otherwise(F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "))) + 1)
+    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0))
 
 
 def text_topic(text: Column) -> Column:

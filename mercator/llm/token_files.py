@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -24,11 +26,17 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from .huffman import Codebook, code_lengths
 
 CHUNK_IDS = 1 << 18
 KNOWN_PIECES = 1_000_000
+#: Letters below this have one lower-case form and no parts to compose.
+_PLAIN_END = "\u0130"
+#: A comma or point that belongs to the mark before it, not to a word of its own.
+_JOINED_MARK = re.compile(r"[^\w\s][.,] |_[.,] ")
 
 
 class PieceTokenizer:
@@ -39,21 +47,19 @@ class PieceTokenizer:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
         model = json.loads(Path(path).read_text(encoding="utf-8"))["model"]
-        mark = model.get("end_of_word_suffix")
-        self.by_piece = bool(mark)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
+        self.by_piece = bool(model.get("end_of_word_suffix"))
+        self.spelled = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {"": b""}
 
     def ids(self, text: str) -> np.ndarray:
         if not self.by_piece:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        pieces = text.replace("\n", " ").split(" ")
+        text = text.replace("\n", " ")
+        if not _JOINED_MARK.search(text):
+            text = text.replace(", ", " , ").replace(". ", " . ")
+        pieces = text.split(" ")
         try:
             return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
         except KeyError:
@@ -64,37 +70,29 @@ class PieceTokenizer:
         if len(self.known) > KNOWN_PIECES:
             self.known = {"": b""}
         known = self.known
-        new = {piece for piece in pieces if piece not in known}
-        stems = {piece: self._stem(piece) for piece in new}
-        words = [w for w in dict.fromkeys(stem for stem, _ in stems.values()) if w not in known]
-        self._encode([w for w in words if w.isalpha()])
-        for word in words:
-            if word not in known:
-                known[word] = self._encode_one(word)
-        for piece, (stem, tail) in stems.items():
-            if tail and tail not in known:
-                known[tail] = self._encode_one(tail)
-            known[piece] = known[stem] + known[tail]
-        if "" not in known:
-            known[""] = b""
-
-    @staticmethod
-    def _stem(piece: str) -> tuple[str, str]:
-        """A word and the mark after it, which are tokenized apart; ASCII words in lower case."""
-        stem, tail = (piece[:-1], piece[-1]) if piece[-1] in ".,!?;:" and piece[:-1].isalpha() else (piece, "")
-        return (stem.lower() if stem.isascii() and stem.isalpha() else stem), tail
-
-    def _encode(self, words: list[str]) -> None:
-        """Many words in one call; each must give exactly one end of a word."""
-        if not words:
-            return
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if ends.size == len(words):
-            start = 0
-            for word, end in zip(words, ends.tolist()):
-                self.known[word] = ids[start:end].tobytes()
-                start = end
+        for piece in pieces:
+            if piece not in known:
+                # A mark behind a word is tokenized apart from it.
+                marked = piece[-1] in ".,!?;:" and piece[:-1].isalpha()
+                stem = piece[:-1] if marked else piece
+                if stem.isalpha() and max(stem) < _PLAIN_END:
+                    stem = stem.lower()
+                    if stem not in known:
+                        known[stem] = self._encode_word(stem)
+                elif stem not in known:
+                    known[stem] = self._encode_one(stem)
+                if marked:
+                    if piece[-1] not in known:
+                        known[piece[-1]] = self._encode_one(piece[-1])
+                    known[piece] = known[stem] + known[piece[-1]]
+                else:
+                    known[piece] = known[stem]
+
+    def _encode_word(self, word: str) -> bytes:
+        """A lower-case word of plain letters, past the steps that only other texts need."""
+        if not word.isascii():
+            word = self.spelled.pre_tokenize_str(word)[0][0]
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
 
     def _encode_one(self, piece: str) -> bytes:
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
