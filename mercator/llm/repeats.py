@@ -103,8 +103,6 @@ def _all_runs(texts: DataFrame, width: int) -> DataFrame:
 def _sorted_buckets(strings: DataFrame, width: int) -> DataFrame:
     """Rows (bucket, print, from, to): stretches of a run's windows that occur elsewhere, from sorted buckets."""
     schema = "bucket long, print long, from int, to int"
-    sizes = strings.groupBy(F.col("bucket").alias("sized")).agg((F.count("*") > BUCKET_RUNS).alias("large"))
-    strings = strings.join(sizes, F.col("bucket") == F.col("sized")).drop("sized")
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """One row per run, or per window of a large bucket's run, with the block that it is sorted in."""
@@ -153,29 +151,52 @@ def _sorted_buckets(strings: DataFrame, width: int) -> DataFrame:
     return rows.repartition("block").sortWithinPartitions("block").mapInPandas(sort, schema)
 
 
+def _run_bytes(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """Rows (bucket, print, copies, large, bytes): each different run once, cut from a text that holds it."""
+    one = runs.groupBy("bucket", "print").agg(
+        F.count("*").alias("copies"), F.min(F.struct("name", "size", "first", "count")).alias("one")
+    )
+    sizes = one.groupBy(F.col("bucket").alias("sized")).agg((F.count("*") > BUCKET_RUNS).alias("large"))
+    one = one.join(sizes, F.col("bucket") == F.col("sized")).withColumn("name", F.col("one.name"))
+    wanted = F.collect_list(F.struct("bucket", "print", "copies", "large", "one.first", "one.count"))
+    wanted = one.groupBy(F.col("name").alias("named"), F.col("one.size").alias("sized")).agg(wanted.alias("wanted"))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text, runs in zip(batch["text"], batch["wanted"]):
+                data = text.encode("utf-8", "replace")
+                for run in runs:
+                    part = data[run["first"] : run["first"] + run["count"] + width - 1]
+                    rows.append((run["bucket"], run["print"], run["copies"], run["large"], part))
+            yield pd.DataFrame(rows, columns=["bucket", "print", "copies", "large", "bytes"])
+
+    # All columns of the texts go along, so that this join and the last one share one exchange of them.
+    rows = texts.join(wanted, (F.col("name") == F.col("named")) & (F.col("size") == F.col("sized")))
+    rows = rows.select(*texts.columns, "wanted")
+    schema = "bucket long, print long, copies long, large boolean, bytes binary"
+    return rows.mapInPandas(cut, schema).dropDuplicates(["bucket", "print"])
+
+
 def repeated_stretches(texts: DataFrame, width: int) -> DataFrame:
     """Rows (name, size, begin, end): bytes of a text covered by windows that also start elsewhere."""
-    path = work_dir(texts.sparkSession, "repeats")
-    _all_runs(texts, width).write.parquet(path)
-    runs = texts.sparkSession.read.parquet(path)
-    shared = runs.groupBy(F.col("bucket").alias("shared")).agg(
-        F.count("*").alias("n"), ((F.min("print") != F.max("print")) | (F.max("inside") == 1)).alias("mixed")
-    )
-    runs = runs.join(shared.where("n > 1 OR mixed"), F.col("bucket") == F.col("shared")).drop("shared", "n", "inside")
+    spark, path = texts.sparkSession, work_dir(texts.sparkSession, "repeats")
+    _all_runs(texts, width).write.option("compression", "zstd").parquet(f"{path}/runs")
+    runs = spark.read.parquet(f"{path}/runs")
+    # Most buckets have a single run without repeats inside; they end here.
+    places = runs.groupBy(F.col("bucket").alias("shared")).agg(F.sum(F.col("inside") + 1).alias("places"))
+    runs = runs.join(places.where("places > 1").select("shared"), F.col("bucket") == F.col("shared")).drop("shared")
+    runs.write.option("compression", "zstd").parquet(f"{path}/shared")
+    runs = spark.read.parquet(f"{path}/shared")
+    mixed = (F.min("print") != F.max("print")) | (F.max("inside") == 1)
+    kinds = runs.groupBy(F.col("bucket").alias("shared")).agg(mixed.alias("mixed"))
+    runs = runs.join(kinds, F.col("bucket") == F.col("shared")).drop("shared", "inside")
     equal = runs.where("NOT mixed").selectExpr("name", "size", "first AS begin", f"first + count - 1 + {width} AS end")
-    mixed = runs.where("mixed")
-    one = mixed.groupBy("bucket", "print").agg(F.count("*").alias("copies"), F.min(F.struct("name", "size", "first", "count")).alias("one"))
-    one = one.select("bucket", "print", "copies", "one.*").withColumnsRenamed({"name": "named", "size": "sized"})
-    piece = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("count") + (width - 1))
-    source = texts.select("name", "size", "text").where(F.col("size") >= width)
-    strings = source.join(one, (F.col("name") == F.col("named")) & (F.col("size") == F.col("sized"))).select(
-        "bucket", "print", "copies", piece.alias("bytes")
-    )
-    found = _sorted_buckets(strings.dropDuplicates(["bucket", "print"]), width)
+    runs = runs.where("mixed")
+    found = _sorted_buckets(_run_bytes(texts, runs, width), width)
     found = found.withColumnsRenamed({"bucket": "in_bucket", "print": "in_print"})
-    sorted_ = mixed.join(found, (F.col("bucket") == F.col("in_bucket")) & (F.col("print") == F.col("in_print")))
-    sorted_ = sorted_.selectExpr("name", "size", "first + from AS begin", f"first + to - 1 + {width} AS end")
-    return equal.union(sorted_)
+    found = runs.join(found, (F.col("bucket") == F.col("in_bucket")) & (F.col("print") == F.col("in_print")))
+    return equal.union(found.selectExpr("name", "size", "first + from AS begin", f"first + to - 1 + {width} AS end"))
 
 
 def remove_repeats(documents: DataFrame, width: int = 200) -> DataFrame:
