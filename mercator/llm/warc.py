@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 RECORD_END = "\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r?\n")
 _GZIP_START = b"\x1f\x8b\x08"
@@ -60,8 +62,11 @@ def page_records(pages: DataFrame, least_payload: int = 0) -> DataFrame:
     first = rows.groupBy(F.col("digest").alias("same"), F.col("size").alias("same_size")).agg(
         F.min("page_id").alias("first_id"), F.count("*").alias("copies")
     )
-    # Only repeated payloads are joined back, by digest; the rest keep their payload.
-    first = first.where((F.col("copies") > 1) & (F.col("same_size") >= least_payload))
+    # Written first, the repeated digests have a known size: while they are few, Spark
+    # sends them to the pages instead of shuffling every payload.
+    path = work_dir(pages.sparkSession, "repeated-payloads")
+    first.where((F.col("copies") > 1) & (F.col("same_size") >= least_payload)).write.parquet(path)
+    first = pages.sparkSession.read.parquet(path)
     rows = rows.join(
         first, (F.col("digest") == F.col("same")) & (F.col("size") == F.col("same_size")), "left"
     )
