@@ -82,7 +82,7 @@ def train_language_model(sample: DataFrame, landmarks: int = 128, ridge: float =
             yield pd.DataFrame({"lang": batch["lang"], "packed": packed})
 
     rows = sample.mapInPandas(presence, "lang string, packed binary").toPandas()
-    rows = rows[[any(x) for x in rows["packed"]]].sort_values(["lang", "packed"], ignore_index=True)
+    rows = rows[np.array([any(x) for x in rows["packed"]], bool)].sort_values(["lang", "packed"], ignore_index=True)
     languages = sorted(rows["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros((0, 0)))
