@@ -1,24 +1,17 @@
 """Keeping the best rows of each group, ties included."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def top_with_ties(df: DataFrame, group_cols, value_col: str) -> DataFrame:
     """Rows of ``df`` whose ``value_col`` equals the largest value of their group.
 
-    NaN values never compete, and a group with only NaN values keeps no row.
-    The group maxima come from a partially aggregated ``groupBy`` and are
-    joined back on the group keys, so no group has to fit in one task; adaptive
-    execution broadcasts the maxima when they turn out small and splits skewed
-    join partitions otherwise.
+    NaN and null values never compete, and a group with nothing else keeps no
+    row. The rows are ranked in one pass, so a value that is itself a sum is
+    computed once and compared with itself. Spark drops all but a task's best
+    rows of each group before the shuffle.
     """
-    group_cols = list(group_cols)
-    candidates = df.where(~F.isnan(F.col(value_col)))
-    best = candidates.groupBy(*group_cols).agg(F.max(value_col).alias("_best"))
-    best = best.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], "_best")
-    keys = [candidates[c].eqNullSafe(best[f"_g_{c}"]) for c in group_cols]
-    cond = reduce(lambda a, b: a & b, keys, candidates[value_col] == best["_best"])
-    return candidates.join(best, cond, "inner").select(*df.columns)
+    best_first = Window.partitionBy(*group_cols).orderBy(F.desc(value_col))
+    candidates = df.where(F.col(value_col).isNotNull() & ~F.isnan(F.col(value_col)))
+    return candidates.withColumn("_rank", F.rank().over(best_first)).where("_rank = 1").select(*df.columns)

@@ -9,16 +9,19 @@ from pyspark.sql import SparkSession
 # Settings for the trade jobs. Adaptive execution re-plans at run time:
 # it coalesces small shuffle partitions, splits skewed join partitions and
 # turns joins into broadcasts only once the measured size of a side is small.
-# Shuffles start wide enough for line-level data at cluster scale (a
-# partition per ~50 GB of 100 TB) and are coalesced by size, so the small
-# aggregate shuffles of the reports end up as a handful of partitions.
+# Batch shuffles start wide, for line-level data at cluster scale, and are
+# coalesced by size, so the small aggregate shuffles of the reports end up as a
+# handful of partitions. Stateful streams never coalesce: they keep
+# ``spark.sql.shuffle.partitions`` state partitions for good, and their state is
+# a row per report group.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.shuffle.partitions": "2048",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2048",
+    "spark.sql.shuffle.partitions": "16",
     # Checkpointed intermediate results are removed once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",

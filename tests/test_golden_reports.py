@@ -21,10 +21,12 @@ def _read_report_folder(folder):
     return out
 
 
-def test_seven_reports_from_text_files(spark, scratch):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_seven_reports_from_text_files(spark, scratch, line_end):
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
-    write_text_file(inbox, "trades_0.csv", GOLDEN_LINES)
+    with open(os.path.join(inbox, "trades_0.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("".join(line + line_end for line in GOLDEN_LINES))
     lines = read_delivered_lines(spark, inbox)
     out = os.path.join(scratch, "out")
     run_line_reports(lines, out)

@@ -41,14 +41,18 @@ def test_top_with_ties_keeps_ties_and_ignores_nan(spark):
 
 def test_delivered_lines_recover_byte_offsets_across_blocks(spark, scratch):
     rnd = random.Random(11)
-    words = ["Brazil", "São", "Açaí", "Øst", "", "x" * 40, "2016", "Export", "\r"]
+    words = ["Brazil", "São", "Açaí", "Øst", "", "x" * 40, "2016", "Export"]
     expected = []
     for name in ("a.csv", "b.csv"):
-        offset, chunks = 0, []
-        for _ in range(1500):
+        # Deliberately mixed line ends, the second file after a byte order mark.
+        offset, chunks, end = 0, [b"" if name == "a.csv" else b"\xef\xbb\xbf"], "\n"
+        for n in range(1500):
             line = ";".join(rnd.choice(words) for _ in range(rnd.randint(0, 10)))
+            line = line or ("x" if end == "\r" else "")
+            end = rnd.choice(["\n", "\r\n", "\r"])
             expected.append((name, offset, line))
-            data = (line + "\n").encode("utf-8")
+            data = (line + end).encode("utf-8")
+            offset += 3 if n == 0 and name == "b.csv" else 0
             chunks.append(data)
             offset += len(data)
         with open(os.path.join(scratch, name), "wb") as f:
