@@ -166,11 +166,15 @@ class LineChecks:
             return F.lit(True)
         return self._once(("ok", report), lambda: ~(self.missing_field(report) | self.bad_price(report)))
 
+    def readable(self, report: str) -> Column:
+        """The report selects this line, which has every field it reads; the price is not looked at."""
+        return self._selected(report) & self.has(*NEEDED_FIELDS[report])
+
     def counted(self, report: str) -> Column:
         """The line contributes to one of the report's groups."""
 
         def build():
-            cond = self._selected(report) & self.has(*NEEDED_FIELDS[report])
+            cond = self.readable(report)
             if REPORTS_BY_NAME[report].reads_price:
                 cond = cond & F.col("price_ok")
             return cond

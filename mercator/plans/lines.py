@@ -14,6 +14,7 @@ The ``*_SQL`` constants state the same results in plain SQL over a view named
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numbers import is_number_text
 from ..functions.render import render_count, render_double
 from ..layout import DEFAULT_COUNTRY, DEFAULT_FLOW, DEFAULT_VALUE, DEFAULT_YEAR, FIELD_POSITIONS
 from ..operators.ordering import number_in_order
@@ -272,10 +273,15 @@ def line_report(lines: DataFrame, report: str, strict: bool = False, **params) -
 
     By default lines the report cannot read are left out (``rejected_lines``
     lists them). With ``strict`` the job fails on the first such line
-    instead, naming the report, the reason and the line.
+    instead, naming the report, the reason and the line. Otherwise only the
+    prices of lines that the report selects are checked and parsed.
     """
     spec = REPORTS_BY_NAME[report]
     checks = LineChecks(**params)
+    if spec.reads_price and not strict:
+        rows = _parsed(lines, with_price=False).where(checks.readable(report))
+        rows = rows.where(is_number_text("price_text")).withColumn("price", F.trim("price_text").try_cast("double"))
+        return rows.groupBy(*spec.keys).agg(measure(spec))
     parsed = _parsed(lines, with_price=spec.reads_price)
     if strict and report != "occurrences":
         reason = checks.reason(report)

@@ -1,8 +1,7 @@
 """Data quality checks on delivered lines, the feed and the typed table.
 
-Each check is skew-safe: repeated values are found with a partially
-aggregated ``groupBy`` and joined back (adaptive execution splits a hot key's
-join partition), never by collecting a group into one task.
+Repeated values are found with a partially aggregated ``groupBy`` and joined
+back in parts, so no group of equal values has to fit into one task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +14,9 @@ from ..functions.fields import is_header, split_fields
 # in the prefix over buckets.
 OFFSET_BUCKET = 1_000_000
 
+# Parts that the rows of one repeated line are spread over.
+SPREAD = 16
+
 
 def _data_text(line) -> F.Column:
     """Lines that carry a record: not blank and not a header."""
@@ -25,25 +27,23 @@ def _repeats(df: DataFrame, order_cols, payload_cols) -> DataFrame:
     """Rows whose ``line`` equals that of an earlier row in ``order_cols`` order,
     with the ``first_*`` values of that earliest row.
 
-    Copies are counted with a hash aggregation (a fixed-width count, so no
-    sort of the text); only rows whose text repeats go on to find their
-    first copy, so the sort-based ``min`` over positions sees those rows alone.
+    Copies are counted by a fixed-width fingerprint of the text, so the count
+    moves no text. Rows of one fingerprint are spread over ``SPREAD`` parts by
+    their position, and the small side of each join is repeated for every part:
+    a line that makes up a third of all rows still meets in many tasks. Texts
+    that share a fingerprint stay apart, since first copies are found by text.
     """
-    data = df.where(_data_text("line"))
-    copies = data.groupBy("line").agg(F.count(F.lit(1)).alias("_copies"))
-    repeated_text = copies.where(F.col("_copies") > 1).select(F.col("line").alias("_line"))
-    repeated = data.join(repeated_text, data["line"] == repeated_text["_line"], "left_semi")
-    earliest = F.min(F.struct(*[F.col(c) for c in order_cols + payload_cols]))
-    firsts = repeated.groupBy("line").agg(earliest.alias("_first"))
-    firsts = firsts.select(
-        F.col("line").alias("_line"), *[F.col(f"_first.{c}").alias(f"first_{c}") for c in order_cols + payload_cols]
-    )
-    joined = repeated.join(firsts, repeated["line"] == firsts["_line"])
-    is_first = None
-    for c in order_cols:
-        same = F.col(c) == F.col(f"first_{c}")
-        is_first = same if is_first is None else is_first & same
-    return joined.where(~is_first).drop("_line")
+    position = F.pmod(F.xxhash64(*order_cols), F.lit(SPREAD))
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long")))
+    data = df.where(_data_text("line")).withColumns({"_print": F.xxhash64("line"), "_part": position})
+    prints = data.groupBy("_print").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
+    repeated = data.join(prints.select("_print", parts.alias("_part")), ["_print", "_part"], "left_semi")
+    earliest = F.min(F.struct(*order_cols, *payload_cols)).alias("_first")
+    firsts = repeated.groupBy("_print", "line").agg(earliest).select("_print", "line", "_first", parts.alias("_part"))
+    joined = repeated.join(firsts, ["_print", "_part", "line"])
+    own, first = F.struct(*order_cols), F.struct(*[F.col(f"_first.{c}") for c in order_cols])
+    later = joined.where(own != first)
+    return later.select(*df.columns, *[F.col(f"_first.{c}").alias(f"first_{c}") for c in order_cols + payload_cols])
 
 
 def redelivered_lines(lines: DataFrame) -> DataFrame:

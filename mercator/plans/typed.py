@@ -323,15 +323,18 @@ def render_price_text(records: DataFrame) -> DataFrame:
     return values.select("price", render_double("price").alias("text"))
 
 
-def typed_report_groups(records: DataFrame) -> DataFrame:
-    """The groups of all seven reports from one scan of the typed table (see ``combined_report_groups``)."""
-    counted = {spec.name: typed_selected(spec.name) for spec in REPORTS if spec.name != "occurrences"}
-    return combined_report_groups(records, counted, _matches(DEFAULT_VALUE), DEFAULT_VALUE)
+def typed_report_groups(records: DataFrame, value: str = DEFAULT_VALUE, **params) -> DataFrame:
+    """The groups of all seven reports from one scan of the typed table (see ``combined_report_groups``).
+
+    ``params`` may name another ``year``, ``country`` and ``flow`` than the defaults.
+    """
+    counted = {spec.name: typed_selected(spec.name, **params) for spec in REPORTS if spec.name != "occurrences"}
+    return combined_report_groups(records, counted, _matches(value), value)
 
 
-def typed_trade_reports(records: DataFrame) -> DataFrame:
+def typed_trade_reports(records: DataFrame, **params) -> DataFrame:
     """All seven reports from the typed table in one scan: ``report, label, value``."""
-    return long_report_rows(typed_report_groups(records))
+    return long_report_rows(typed_report_groups(records, **params))
 
 
 TYPED_TRADE_REPORTS_SQL = """

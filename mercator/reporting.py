@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .layout import DEFAULT_VALUE
 from .operators.reports import REPORTS_BY_NAME, LineChecks, quarantine_rows
 from .plans import lines as line_queries
 from .plans import typed as typed_queries
@@ -36,14 +37,17 @@ def run_line_reports(lines: DataFrame, out_dir: str, **params) -> None:
         groups.unpersist()
 
 
-def run_line_report(lines: DataFrame, report: str, out_dir: str, strict: bool = False, **params) -> None:
+def run_line_report(
+    lines: DataFrame, report: str, out_dir: str, strict: bool = False, value: str = DEFAULT_VALUE, **params
+) -> None:
     """One report job over raw lines: its text report folder and its quarantine.
 
     With ``strict`` the job fails on the first line the report cannot read
-    and writes no quarantine.
+    and writes no quarantine. ``value`` is what the occurrence report counts;
+    ``params`` (``year``, ``country``, ``flow``) select the lines of the others.
     """
     if report == "occurrences":
-        groups = line_queries.value_occurrence_report(lines, **params)
+        groups = line_queries.value_occurrence_report(lines, value)
     else:
         groups = line_queries.line_report(lines, report, strict=strict, **params)
         spec = REPORTS_BY_NAME[report]
@@ -68,9 +72,9 @@ def run_validation(lines: DataFrame, out_dir: str, **params) -> None:
     line_queries.file_quality_summary(lines, *args).write.parquet(os.path.join(out_dir, "files"))
 
 
-def run_typed_reports(records: DataFrame, out_dir: str) -> None:
+def run_typed_reports(records: DataFrame, out_dir: str, **params) -> None:
     """All seven reports from the typed table in one read, as text report folders."""
-    write_reports(typed_queries.typed_report_groups(records), out_dir)
+    write_reports(typed_queries.typed_report_groups(records, **params), out_dir)
 
 
 def run_ingest(lines: DataFrame, out_dir: str) -> None:

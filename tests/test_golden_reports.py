@@ -108,6 +108,31 @@ def test_command_line_writes_reports_from_text_files(spark, scratch):
     assert _read_report_folder(os.path.join(scratch, "yf", "report")) == GOLDEN_REPORTS["year_flow"]
 
 
+def test_command_line_takes_report_parameters(spark, scratch):
+    from mercator import cli
+
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    write_text_file(inbox, "trades_0.csv", GOLDEN_LINES)
+    exports = ["Iron (raw) - kg - metal - 2016: \t7.5", "Iron - kg - metal - 2016: \t1.2E7"]
+    single = os.path.join(scratch, "chile")
+    cli.main(["report", "country_export_mean", "--country", "Chile", "--lines", inbox, "--text", "--out", single])
+    assert _read_report_folder(os.path.join(single, "report")) == exports
+
+    table, typed = os.path.join(scratch, "table"), os.path.join(scratch, "typed")
+    cli.main(["ingest", "--lines", inbox, "--text", "--out", table])
+    records = os.path.join(table, "trade_records")
+    cli.main(["typed-reports", "--year", "2015", "--country", "Chile", "--value", "Chile", "--records", records, "--out", typed])
+    assert _read_report_folder(os.path.join(typed, "report=country_export_mean")) == exports
+    assert _read_report_folder(os.path.join(typed, "report=occurrences")) == ["Chile\t2"]
+    assert _read_report_folder(os.path.join(typed, "report=commodity_flow_total")) == [
+        "Açaí - Export - 2015: \t25.0",
+        "Brazil - Import - 2015: \t-4.0",
+        "Brazil nuts - Export - 2015: \t10.0",
+        "Coffee - Export - 2015: \t80.0",
+    ]
+
+
 def test_building_a_session_keeps_a_running_one_as_it_is(spark):
     from mercator.session import build_session
 
