@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from .hashing import mix, word_hashes
 
-#: 1: the word counts, 0: it may differ.
-MASKS = ("111111", "110110101", "1110010011", "101001110001")
+#: 1: the word counts, 0: it may differ. Together they hit 13 to 15 words wherever a fifth of them is replaced.
+MASKS = ("111111", "1011111", "110110101", "1110010011", "101001110001")
 WORDS_AT_ONCE = 2_000_000
 _FILTER_BITS = 22
 _OVERLAPS = "array<struct<item_id:long,first_word:long,n_words:long,n_equal:long>>"
@@ -83,6 +83,19 @@ def benchmark_seeds(benchmark: DataFrame, least_words: int = 8) -> Iterator[Seed
         yield _seed_table(held)
 
 
+def longest_alike(equal: np.ndarray, identity: float) -> tuple[int, int]:
+    """Start and end of the longest stretch with at least the share ``identity`` of equal words.
+
+    Differing words at its ends are left out. No other such stretch has more equal words.
+    """
+    # A stretch has the share if the sum behind it is no lower than the one before it.
+    sums = np.concatenate([[0], np.cumsum(equal)]) - identity * np.arange(equal.size + 1)
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -sums - 1e-9)
+    end = int((np.arange(sums.size) - starts).argmax())
+    inside = np.flatnonzero(equal[starts[end] : end]) + starts[end]
+    return (int(inside[0]), int(inside[-1]) + 1) if inside.size else (0, 0)
+
+
 def find_overlaps(words: np.ndarray, table: SeedTable, least_equal: int, identity: float) -> list[tuple]:
     """Per item, the longest stretch (item_id, first_word, n_words, n_equal) that the words share with it."""
     hits = []
@@ -104,11 +117,7 @@ def find_overlaps(words: np.ndarray, table: SeedTable, least_equal: int, identit
         first = max(0, shift)
         theirs = words[first : shift + own.size]
         equal = theirs == own[first - shift : first - shift + theirs.size]
-        # The stretch with the highest sum, where a differing word costs as much as the identity asks for.
-        sums = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -identity / (1 - identity)))])
-        gain = sums - np.minimum.accumulate(sums)
-        end = int(gain.argmax())
-        start = int(sums[: end + 1].argmin())
+        start, end = longest_alike(equal, identity)
         same = int(equal[start:end].sum())
         if same >= min(least_equal, identity * own.size) and same > best.get(which, (0, 0, 0, 0))[3]:
             best[which] = (int(table.item_ids[which]), first + start, end - start, same)

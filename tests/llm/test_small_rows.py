@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -231,6 +232,18 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, documents, noth
     assert decontaminate.contaminated(nothing, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("size", [15, 20])
+def test_up_to_three_replaced_words_hide_no_passage(size):
+    item = decontaminate.word_hashes(" ".join(f"w{n}" for n in range(size)))
+    table, around = decontaminate._seed_table([(5, item)]), decontaminate.word_hashes("some words around it")
+    for count in (1, 2, 3):
+        for places in itertools.combinations(range(size), count):
+            words = item.copy()
+            words[list(places)] += np.uint64(1)
+            found = decontaminate.find_overlaps(np.concatenate([around, words, around]), table, 13, 0.8)
+            assert [(i, n_equal) for i, _, _, n_equal in found] == [(5, size - count)], places
+
+
 def test_archives_round_trip_and_refer_to_copies(spark, scratch):
     html = [(3, "<p>é</p>"), (1, "<p>é</p>"), (2, None), (5, ""), (6, "WARC/1.1\r\n\r\n\r\n"), (None, "<p>é</p>"), (7, "x" * 100_000)]
     pages = spark.createDataFrame([(i, "http://a/\nb", h) for i, h in html], "page_id long, url string, html string")
