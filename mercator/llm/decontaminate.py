@@ -21,6 +21,10 @@ from .hashing import mix, word_hashes
 
 #: 1: the word counts, 0: it may differ. Together they hit 13 to 15 words wherever a fifth of them is replaced.
 MASKS = ("111111", "1011111", "110110101", "1110010011", "101001110001")
+#: For items of 8 to 12 words, which leave fewer equal words in a row.
+SHORT_MASKS = ("1111", "11101")
+#: Items of fewer words count only as a whole, without replaced words.
+LEAST_REPLACED = 8
 WORDS_AT_ONCE = 2_000_000
 _FILTER_BITS = 22
 _OVERLAPS = "array<struct<item_id:long,first_word:long,n_words:long,n_equal:long>>"
@@ -35,6 +39,14 @@ class SeedTable(NamedTuple):
     seeds: np.ndarray
     places: np.ndarray  # in ``words``
     likely: np.ndarray  # by the seeds' leading bits
+    masks: list[str]  # that the seeds were made with
+
+
+def _masks(size: int) -> tuple[str, ...]:
+    """The masks for an item of so many words."""
+    if size < LEAST_REPLACED:
+        return ("1" * size,)
+    return SHORT_MASKS if size <= 12 else MASKS
 
 
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -51,7 +63,7 @@ def _seed_table(items: list[tuple[int, np.ndarray]]) -> SeedTable:
     starts = np.concatenate([[0], np.cumsum(sizes)])
     seeds, places = [], []
     for start, (_, words) in zip(starts, items):
-        for mask in MASKS:
+        for mask in _masks(words.size):
             found = _seeds(words, mask)
             seeds.append(found)
             places.append(start + np.arange(found.size))
@@ -60,20 +72,20 @@ def _seed_table(items: list[tuple[int, np.ndarray]]) -> SeedTable:
     likely = np.zeros(1 << _FILTER_BITS, bool)
     likely[seeds >> np.uint64(64 - _FILTER_BITS)] = True
     ids = np.array([item_id for item_id, _ in items], np.int64)
-    return SeedTable(ids, np.concatenate([w for _, w in items]), starts, seeds[order], places[order], likely)
+    masks = sorted({mask for size in set(sizes.tolist()) for mask in _masks(size)})
+    return SeedTable(ids, np.concatenate([w for _, w in items]), starts, seeds[order], places[order], likely, masks)
 
 
-def benchmark_seeds(benchmark: DataFrame, least_words: int = 8) -> Iterator[SeedTable]:
+def benchmark_seeds(benchmark: DataFrame) -> Iterator[SeedTable]:
     """Seed tables of the benchmark's items (item_id, text), of about ``WORDS_AT_ONCE`` words each.
 
-    That bounds a table at some 150 MB, whatever the benchmark's size. Items of
-    fewer than ``least_words`` words are too common to be evidence and left out, as
-    are rows without an id.
+    That bounds a table at some 150 MB, whatever the benchmark's size. Items without
+    words and rows without an id are left out.
     """
     held, room = [], 0
     for item_id, text in benchmark.where("item_id is not null").select("item_id", "text").toLocalIterator():
         words = word_hashes(text)
-        if words.size >= least_words:
+        if words.size:
             held.append((item_id, words))
             room += words.size
         if room >= WORDS_AT_ONCE:
@@ -99,7 +111,7 @@ def longest_alike(equal: np.ndarray, identity: float) -> tuple[int, int]:
 def find_overlaps(words: np.ndarray, table: SeedTable, least_equal: int, identity: float) -> list[tuple]:
     """Per item, the longest stretch (item_id, first_word, n_words, n_equal) that the words share with it."""
     hits = []
-    for mask in MASKS:
+    for mask in table.masks:
         seeds = _seeds(words, mask)
         here = np.flatnonzero(table.likely[seeds >> np.uint64(64 - _FILTER_BITS)])
         low = np.searchsorted(table.seeds, seeds[here], "left")
@@ -111,6 +123,11 @@ def find_overlaps(words: np.ndarray, table: SeedTable, least_equal: int, identit
         return []
     place, here = np.concatenate(hits, axis=1)
     item = np.searchsorted(table.starts, place, "right") - 1
+    # An item that counts only as a whole is there or not: its first place is enough.
+    whole = np.diff(table.starts)[item] < LEAST_REPLACED
+    needed = ~whole
+    needed[np.flatnonzero(whole)[np.unique(item[whole], return_index=True)[1]]] = True
+    item, place, here = item[needed], place[needed], here[needed]
     best: dict[int, tuple] = {}
     for which, shift in np.unique(np.stack([item, here - (place - table.starts[item])], axis=1), axis=0).tolist():
         own = table.words[table.starts[which] : table.starts[which + 1]]
@@ -119,7 +136,8 @@ def find_overlaps(words: np.ndarray, table: SeedTable, least_equal: int, identit
         equal = theirs == own[first - shift : first - shift + theirs.size]
         start, end = longest_alike(equal, identity)
         same = int(equal[start:end].sum())
-        if same >= min(least_equal, identity * own.size) and same > best.get(which, (0, 0, 0, 0))[3]:
+        least = own.size if own.size < LEAST_REPLACED else min(least_equal, identity * own.size)
+        if same >= least and same > best.get(which, (0, 0, 0, 0))[3]:
             best[which] = (int(table.item_ids[which]), first + start, end - start, same)
     return list(best.values())
 
@@ -140,8 +158,9 @@ def benchmark_overlaps(text: Column, benchmark: DataFrame, least_equal: int = 13
 
     A passage counts if at least ``least_equal`` of its words (or the share
     ``identity`` of a shorter item) are in the text in the same order, with no more
-    replaced words between them than ``identity`` allows. Case and punctuation don't
-    matter. Null and empty texts, and an empty benchmark, give an empty array.
+    replaced words between them than ``identity`` allows. An item of fewer than eight
+    words counts if all of them follow each other in the text. Case and punctuation
+    don't matter. Null and empty texts, and an empty benchmark, give an empty array.
     """
     context = benchmark.sparkSession.sparkContext
     found = [_overlaps_with(context.broadcast(t), least_equal, identity)(text) for t in benchmark_seeds(benchmark)]

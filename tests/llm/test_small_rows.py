@@ -244,6 +244,19 @@ def test_up_to_three_replaced_words_hide_no_passage(size):
             assert [(i, n_equal) for i, _, _, n_equal in found] == [(5, size - count)], places
 
 
+@pytest.mark.parametrize("size", range(1, 13))
+def test_short_benchmark_items_are_found(size):
+    item = decontaminate.word_hashes(" ".join(f"w{n}" for n in range(size)))
+    table, around = decontaminate._seed_table([(5, item)]), decontaminate.word_hashes("some words around it")
+    allowed = size // 5 if size >= 8 else 0
+    for count in range(allowed + 2):
+        for places in itertools.combinations(range(size), count):
+            words = item.copy()
+            words[list(places)] += np.uint64(1)
+            found = decontaminate.find_overlaps(np.concatenate([around, words, around, words]), table, 13, 0.8)
+            assert [(i, n_equal) for i, _, _, n_equal in found] == [(5, size - count)] * (count <= allowed), places
+
+
 def test_archives_round_trip_and_refer_to_copies(spark, scratch):
     html = [(3, "<p>é</p>"), (1, "<p>é</p>"), (2, None), (5, ""), (6, "WARC/1.1\r\n\r\n\r\n"), (None, "<p>é</p>"), (7, "x" * 100_000)]
     pages = spark.createDataFrame([(i, "http://a/\nb", h) for i, h in html], "page_id long, url string, html string")
