@@ -18,7 +18,8 @@ OTHER = "other"
 
 Targets = Mapping[str, Mapping[str, float]]
 
-#: Shares of the sampled tokens. Values that a marginal doesn't name share what is left.
+#: Shares of the sampled tokens. Values that a marginal doesn't name share what is left;
+#: where nothing is left, they keep the share they have and the named ones share the rest.
 DEFAULT_TARGETS: Targets = {
     "source": {"src0": 0.15, "src1": 0.10},
     "lang": {"en": 0.50, "de": 0.20, "fr": 0.18, "es": 0.12},
@@ -54,6 +55,19 @@ def _strata(targets: Targets) -> list[Column]:
     ]
 
 
+def _shares(named: Mapping[str, float], present: Mapping[str, float]) -> dict[str, float]:
+    """Target shares of the values that are present, given with their present shares."""
+    found = {value: named[value] for value in present if value != OTHER}
+    if OTHER in present:
+        left = 1 - sum(share for value, share in named.items() if value != OTHER)
+        if left < 1e-9:
+            scale = (1 - present[OTHER]) / (sum(found.values()) or 1.0)
+            found, left = {value: share * scale for value, share in found.items()}, present[OTHER]
+        found[OTHER] = left
+    total = sum(found.values()) or 1.0
+    return {value: share / total for value, share in found.items()}
+
+
 def rake(tokens: Mapping[tuple, float], targets: Targets, keep: float, passes: int = 1000) -> Raked:
     """Probabilities by stratum so that the expected tokens are ``keep`` of all and match the targets.
 
@@ -68,11 +82,9 @@ def rake(tokens: Mapping[tuple, float], targets: Targets, keep: float, passes: i
     chance, goal = np.full(len(strata), keep), keep * size.sum()
     marginals = []
     for place, shares in enumerate(targets.values()):
-        shares = {**shares, OTHER: max(0.0, 1 - sum(shares.values()))}
-        values = [key[place] for key in strata]
-        present = {value: shares[value] for value in set(values)}
-        total = sum(present.values()) or 1.0
-        marginals += [(np.array([v == value for v in values]), share / total) for value, share in present.items()]
+        rows = {value: np.array([key[place] == value for key in strata]) for value in sorted({key[place] for key in strata})}
+        present = {value: size[own].sum() / size.sum() for value, own in rows.items()}
+        marginals += [(rows[value], share) for value, share in _shares(shares, present).items()]
     for _ in range(passes):
         before = chance.copy()
         for rows, share in marginals:

@@ -156,6 +156,14 @@ def test_raking_meets_the_targets(documents, nothing):
     assert mixing.sample_mixture(nothing).count() == 0
 
 
+def test_unnamed_values_keep_their_share():
+    named = {"lang": {"en": 0.75, "de": 0.25}}
+    raked = mixing.rake({("en",): 500, ("de",): 400, ("other",): 100}, named, keep=0.4)
+    expected = {("en",): 0.75 * 0.9 * 400 / 500, ("de",): 0.25 * 0.9 * 400 / 400, ("other",): 0.4}
+    assert raked.strata == pytest.approx(expected) and raked.error < 1e-6
+    assert mixing.rake({("other",): 100}, named, keep=0.4).strata == pytest.approx({("other",): 0.4})
+
+
 def test_huffman_codes_round_trip():
     draw = np.random.default_rng(1)
     for ids in (draw.zipf(1.3, 5000) % 40_000, np.zeros(300, int), np.arange(257), np.array([7])):
