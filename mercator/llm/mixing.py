@@ -7,6 +7,7 @@ expected tokens match every marginal; documents are then drawn by them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -15,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OTHER = "other"
+#: How far the largest sample may be off the shares that a very small one reaches.
+_NEAR = 1e-4
+_log = logging.getLogger(__name__)
 
 Targets = Mapping[str, Mapping[str, float]]
 
@@ -68,11 +72,13 @@ def _shares(named: Mapping[str, float], present: Mapping[str, float]) -> dict[st
     return {value: share / total for value, share in found.items()}
 
 
-def rake(tokens: Mapping[tuple, float], targets: Targets, keep: float, passes: int = 1000) -> Raked:
+def rake(
+    tokens: Mapping[tuple, float], targets: Targets, keep: float, passes: int = 1000, highest: float = 1.0
+) -> Raked:
     """Probabilities by stratum so that the expected tokens are ``keep`` of all and match the targets.
 
     A value without any tokens leaves its share to the others. Probabilities end at
-    1; where that makes the targets unreachable, the result is the closest pass and
+    ``highest``; where that makes the targets unreachable, the result is the closest pass and
     ``error`` says how far it is off.
     """
     strata = [key for key, n in tokens.items() if n > 0]
@@ -88,10 +94,10 @@ def rake(tokens: Mapping[tuple, float], targets: Targets, keep: float, passes: i
     for _ in range(passes):
         before = chance.copy()
         for rows, share in marginals:
-            # Strata that reached 1 stay there; the rest of the marginal makes up for them.
+            # Strata that reached the highest probability stay there; the rest of the marginal makes up for them.
             for _ in range(3):
                 now = (size * chance)[rows].sum()
-                chance[rows] = np.minimum(1.0, chance[rows] * (share * goal / now if now else 1.0))
+                chance[rows] = np.minimum(highest, chance[rows] * (share * goal / now if now else 1.0))
         if np.abs(chance - before).max() < 1e-10:
             break
     total = (size * chance).sum()
@@ -99,13 +105,36 @@ def rake(tokens: Mapping[tuple, float], targets: Targets, keep: float, passes: i
     return Raked(dict(zip(strata, chance.tolist())), float(total), float(error))
 
 
+def rake_largest(tokens: Mapping[tuple, float], targets: Targets, keep: float) -> Raked:
+    """Probabilities for the largest sample, up to ``keep`` of all tokens, that meets the targets.
+
+    A value with few tokens and a high target share makes the sample small. Targets
+    that contradict each other are met as closely as in a sample of any size.
+    """
+    raked, free = rake(tokens, targets, keep), rake(tokens, targets, keep, highest=np.inf)
+    if raked.error <= free.error + _NEAR:
+        return raked
+    low, high = keep / max(1.0, *free.strata.values()), keep
+    raked = rake(tokens, targets, low)
+    while high > 1.002 * low:
+        middle = (low * high) ** 0.5
+        tried = rake(tokens, targets, middle)
+        if tried.error <= free.error + _NEAR:
+            low, raked = middle, tried
+        else:
+            high = middle
+    return raked
+
+
 def sampling_probabilities(documents: DataFrame, targets: Targets = DEFAULT_TARGETS, keep: float = 0.4) -> DataFrame:
     """All rows and columns of the documents with n_tokens, probability and selected behind them.
 
     The marginals are columns of the documents; ``topic`` is derived from the text if
     there is no such column. The strata that meet on the driver are as many as the
     targets allow, however many values the columns have. Documents without tokens
-    are never selected. Rows with the same id and text are drawn alike.
+    are never selected. Rows with the same id and text are drawn alike. The sample is
+    smaller than ``keep`` where only that meets the targets; the log has the size and
+    the error reached.
     """
     rows = documents.withColumn("n_tokens", token_count(F.col("text")))
     derived = "topic" in targets and "topic" not in documents.columns
@@ -113,7 +142,10 @@ def sampling_probabilities(documents: DataFrame, targets: Targets = DEFAULT_TARG
         rows = rows.withColumn("topic", text_topic(F.col("text")))
     counted = rows.select("n_tokens", *_strata(targets)).groupBy(*(f"stratum_{i}" for i in range(len(targets))))
     tokens = {tuple(row[:-1]): row[-1] for row in counted.agg(F.sum("n_tokens")).collect()}
-    raked = rake(tokens, targets, keep)
+    raked = rake_largest(tokens, targets, keep)
+    share = raked.tokens / max(1, sum(tokens.values()))
+    level = logging.WARNING if raked.strata and (share < 0.999 * keep or raked.error > _NEAR) else logging.INFO
+    _log.log(level, "Sample of %.4f of all tokens (%.4f asked for), shares off by up to %.5f", share, keep, raked.error)
     chance = F.lit(0.0)
     if raked.strata:
         key = lambda values: F.to_json(F.array(*values))

@@ -164,6 +164,19 @@ def test_unnamed_values_keep_their_share():
     assert mixing.rake({("other",): 100}, named, keep=0.4).strata == pytest.approx({("other",): 0.4})
 
 
+def test_the_sample_shrinks_until_the_targets_are_met(spark, caplog):
+    rows = [(i, "a b c d e", "rare" if i < 10 else "common") for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    with caplog.at_level("INFO"):
+        found = mixing.sampling_probabilities(table, {"source": {"rare": 0.5}}, keep=0.4).collect()
+    chances = {r.source: r.probability for r in found}
+    assert chances["rare"] == pytest.approx(1, abs=0.01) and chances["common"] == pytest.approx(1 / 9, abs=0.01)
+    assert "0.4000 asked for" in caplog.text
+    contrary = {("x", "p"): 100, ("other", "other"): 900}
+    raked = mixing.rake_largest(contrary, {"source": {"x": 0.5}, "kind": {"p": 0.1}}, keep=0.2)
+    assert raked.tokens > 0 and max(raked.strata.values()) <= 1
+
+
 def test_huffman_codes_round_trip():
     draw = np.random.default_rng(1)
     for ids in (draw.zipf(1.3, 5000) % 40_000, np.zeros(300, int), np.arange(257), np.array([7])):
