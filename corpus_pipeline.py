@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercator.llm.decontaminate import drop_contaminated
-from mercator.llm.language import UNKNOWN, identify_languages, train_language_model, training_sample
+from mercator.llm.language import UNKNOWN, has_letters, identify_languages, train_language_model, training_sample
 from mercator.llm.mixing import sample_mixture
 from mercator.llm.ngram_join import drop_near_copies
 from mercator.llm.queries import tokenizer_path
@@ -21,8 +21,14 @@ from mercator.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those that are null or have no letters."""
-    found = identify_languages(docs, train_language_model(training_sample(docs)))
+    """Drop documents in which no language can be told: those that are null or have no letters.
+
+    Without labelled documents to learn from, all others stay too.
+    """
+    model = train_language_model(training_sample(docs))
+    if not model.languages:
+        return docs.where(has_letters(F.col("text")))
+    found = identify_languages(docs, model)
     return found.where(F.col("language.lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -128,6 +128,16 @@ def predicted_language(text: Column, model: LanguageModel, spark_context) -> Col
     return predict(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
+
+    return found(text)
+
+
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """All rows and columns of the documents with a struct ``language`` (lang_pred, score) behind them."""
     return documents.withColumn(

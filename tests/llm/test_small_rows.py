@@ -11,7 +11,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mercator.llm import decontaminate, language, mixing, ngram_join, personal_data, repeats, token_files, top_k, url_filter, warc
 from mercator.llm.huffman import Codebook, code_lengths
 
@@ -110,6 +112,13 @@ def test_languages_are_told_apart(spark, documents, nothing):
     assert {r.language.lang_pred for r in language.identify_languages(documents, empty).collect()} == {"und"}
 
 
+def test_documents_without_labels_stay(spark, documents):
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.columns == documents.columns
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(r.doc_id) for r in documents.collect() if r.doc_id not in (5, 6, 7))
+
+
 def test_held_out_languages(spark, data_root):
     table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     found = language.identify_languages(table, language.train_language_model(language.training_sample(table)))
