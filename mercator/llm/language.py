@@ -21,7 +21,7 @@ UNKNOWN = "und"
 BUCKET_BITS = 15
 ROWS_AT_ONCE = 64
 _PIECE = 1 << 20
-_LETTER = np.fromiter((chr(c).isalpha() for c in range(1 << 16)), bool, 1 << 16)
+_LETTER = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 _PRIME = np.uint32(2654435761)
 
 
@@ -36,7 +36,7 @@ def mark_ngrams(text: str | None, row: np.ndarray) -> None:
     text = text or ""
     for start in range(0, len(text), _PIECE):
         codes = np.frombuffer(text[max(0, start - 2) : start + _PIECE].lower().encode("utf-32-le", "replace"), np.uint32)
-        letter = _LETTER[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+        letter = _LETTER[codes]
         codes = np.where(letter, codes, np.uint32(32))
         first = codes * _PRIME
         row[first[letter] >> np.uint32(32 - BUCKET_BITS)] = 1

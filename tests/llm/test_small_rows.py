@@ -112,6 +112,15 @@ def test_languages_are_told_apart(spark, documents, nothing):
     assert {r.language.lang_pred for r in language.identify_languages(documents, empty).collect()} == {"und"}
 
 
+def test_only_letters_have_a_language(spark):
+    texts = {1: "plain words", 2: "🙂🙂 🎉!", 3: "𐐔𐐯𐑅𐐨𐑉𐐯𐐻", 4: "1️⃣ — 2"}
+    rows = spark.createDataFrame([(i, t, "en") for i, t in texts.items()], "doc_id long, text string, lang string")
+    found = language.identify_languages(rows, language.train_language_model(rows)).collect()
+    assert {r.doc_id: (r.language.lang_pred, r.language.score > 0) for r in found} == {
+        1: ("en", True), 2: ("und", False), 3: ("en", True), 4: ("und", False),
+    }
+
+
 def test_documents_without_labels_stay(spark, documents):
     unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
