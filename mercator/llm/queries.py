@@ -17,8 +17,11 @@ from .personal_data import KINDS, find_personal_data, labelled_spans, spans_text
 from .repeats import remove_repeats
 from .token_files import read_token_files, write_token_files
 from .top_k import top_inner_products
+from .toxicity import score_toxicity, train_toxicity_model
+from .toxicity import training_sample as toxicity_sample
 from .url_filter import judge_urls, labelled_urls, train_url_model
 from .warc import read_archives, write_archives
+from .whitening import whitened_components
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -96,3 +99,25 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_archives(_read(spark, tables_dir, "pages"), path)
     found = read_archives(spark, path, payloads=False).where("problem is null")
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest components of all, uncorrelated and of unit variance."""
+    return whitened_components(_read(spark, tables_dir, "embeddings"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, and its offending sentences, learned from two thirds of the labels."""
+    documents = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    tested = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = _read(spark, tables_dir, "labels").where(~tested)
+    model = train_toxicity_model(toxicity_sample(documents, labels))
+    found = score_toxicity(documents, model)
+    score = F.col("toxicity.score")
+    return found.select(
+        "doc_id",
+        F.coalesce(tested, F.lit(False)).alias("held_out"),
+        score.alias("score"),
+        (score >= 0.7).cast("int").alias("predicted"),
+        F.col("toxicity.sentences").alias("sentences"),
+    )
