@@ -3,9 +3,11 @@
 Labels say which documents are toxic, not where. A document is taken as a bag of
 sentences and is toxic if any of them is (multiple-instance learning): with a
 probability ``p`` for each sentence, the document's is the noisy-or
-``1 - (1 - p1)(1 - p2)...``. The sentence scores are a logistic regression on its
-words and the words' first letters, fitted so that the noisy-or agrees with the
-documents' labels. The same scores then point at the offending sentences.
+``1 - (1 - leak)(1 - p1)(1 - p2)...``, where the leak stands for labels that no
+sentence explains. The sentence scores are a logistic regression on its words and the
+words' first letters, fitted so that the noisy-or agrees with the documents' labels.
+The same scores then point at the offending sentences. A sentence without any sign
+counts as zero, so that a long text is not toxic for its length.
 """
 
 from __future__ import annotations
@@ -24,13 +26,15 @@ BEGINNINGS = (3, 4, 5, 6)
 #: A sentence ends here, or after so many words.
 LONGEST_SENTENCE = 40
 KNOWN_WORDS = 500_000
+#: Log odds of a sentence without a sign, and the share of toxic labels without one.
+SILENT = -6.0
+LEAK = 0.01
 _SENTENCE = re.compile(r"[^.!?\n|]+")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 class ToxicityModel(NamedTuple):
     weights: dict[str, float]  # of words (marked by a space) and beginnings
-    start: float  # the score of a sentence without any of them, as log odds
 
 
 def sentences(text: str | None) -> Iterator[tuple[int, int, list[str]]]:
@@ -47,6 +51,11 @@ def sentences(text: str | None) -> Iterator[tuple[int, int, list[str]]]:
             yield found.start() + part[0].start(), found.start() + part[-1].end(), [w[0].lower() for w in part]
 
 
+def _left_clean(signs: np.ndarray) -> np.ndarray:
+    """The logarithm of a sentence's factor in the noisy-or, from the sum of its signs."""
+    return np.minimum(np.logaddexp(0, SILENT) - np.logaddexp(0, SILENT + signs), 0)
+
+
 def _parts(word: str) -> list[str]:
     return [" " + word, *(word[:size] for size in BEGINNINGS if size <= len(word))]
 
@@ -69,7 +78,10 @@ def training_sample(documents: DataFrame, labels: DataFrame, per_label: int = 20
 
 
 def _evidence(holds: np.ndarray, part_of: np.ndarray, part_word: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """For each part, twice the log likelihood ratio of "toxic documents hold it more or less often" to "all alike"."""
+    """For each part, twice the log likelihood ratio of "toxic documents hold it more or less often" to "all alike".
+
+    Zero if their shares differ by less than a factor of two.
+    """
     order = np.argsort(part_word, kind="stable")
     first, count = np.searchsorted(part_word[order], holds[1]), np.bincount(part_word)[holds[1]]
     place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
@@ -82,7 +94,9 @@ def _evidence(holds: np.ndarray, part_of: np.ndarray, part_word: np.ndarray, lab
         share = np.clip(held / total, 1e-12, 1 - 1e-12)
         return held * np.log(share) + (total - held) * np.log(1 - share)
 
-    return 2 * (likelihood(with_it, of_kind).sum(axis=0) - likelihood(with_it.sum(axis=0), np.float64(label.size)))
+    ratio = 2 * (likelihood(with_it, of_kind).sum(axis=0) - likelihood(with_it.sum(axis=0), np.float64(label.size)))
+    clean, toxic = with_it / of_kind
+    return np.where((toxic >= 2 * clean) | (clean >= 2 * toxic), ratio, 0)
 
 
 def train_toxicity_model(
@@ -91,13 +105,13 @@ def train_toxicity_model(
     """Fit the sentence scores to the documents' labels.
 
     The sample comes to the driver, so it should have some thousand rows. Only words
-    and beginnings whose share of toxic documents is no accident take part: their
-    likelihood ratio statistic reaches ``evidence``. Without documents of both labels,
-    every sentence scores next to nothing.
+    and beginnings that toxic documents hold at least twice or at most half as often
+    as others take part, if that is no accident: their likelihood ratio statistic
+    reaches ``evidence``. Without documents of both labels, there are none.
     """
     rows = sample.toPandas().sort_values(["toxic", "text"], ignore_index=True)
     if rows["toxic"].nunique() < 2:
-        return ToxicityModel({}, -12.0)
+        return ToxicityModel({})
     words, sentence_of, word_of, document_of = {}, [], [], []
     for document, text in enumerate(rows["text"]):
         for _, _, found in sentences(text):
@@ -119,24 +133,21 @@ def train_toxicity_model(
     part_of, part_word = part_of[keep], part_word[keep]
     telling = np.isin(word_of, part_word)
     sentence_of, word_of = sentence_of[telling], word_of[telling]
-    values, start = np.zeros(len(parts)), -5.0
-    mean, spread = np.zeros(len(parts) + 1), np.zeros(len(parts) + 1)
+    values, mean, spread = np.zeros((3, len(parts)))
     for step in range(1, steps + 1):
-        score = np.bincount(part_word, values[part_of], len(words))
-        odds = start + np.bincount(sentence_of, score[word_of], len(document_of))
-        chance = 1 / (1 + np.exp(-odds))
-        # The noisy-or, by logarithms: what is left when no sentence is toxic.
-        clean = np.bincount(document_of, -np.logaddexp(0, odds), len(rows))
-        toxic = np.maximum(-np.expm1(clean), 1e-9)
-        pull = np.where(label, -np.exp(clean) / toxic, 1.0) * weight
-        slope = pull[document_of] * chance
-        by_word = np.bincount(word_of, slope[sentence_of], len(words))
-        slopes = np.append(np.bincount(part_of, by_word[part_word], len(parts)) + penalty * values, slope.sum())
-        mean, spread = 0.9 * mean + 0.1 * slopes, 0.99 * spread + 0.01 * slopes**2
-        move = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
-        values, start = values - move[:-1], start - move[-1]
+        by_word = np.bincount(part_word, values[part_of], len(words))
+        signs = np.bincount(sentence_of, by_word[word_of], len(document_of))
+        clean = np.exp(np.log1p(-LEAK) + np.bincount(document_of, _left_clean(signs), len(rows)))
+        # Minus the slope of the log likelihood: by document, by sentence, by word and by part.
+        pull = np.where(label, -clean / (1 - clean), 1.0) * weight
+        pull = np.where(signs >= 0, pull[document_of] / (1 + np.exp(-SILENT - signs)), 0)
+        pull = np.bincount(word_of, pull[sentence_of], len(words))
+        pull = np.bincount(part_of, pull[part_word], len(parts)) + penalty * values
+        # Steps of a like size for rare and frequent parts (Adam).
+        mean, spread = 0.9 * mean + 0.1 * pull, 0.99 * spread + 0.01 * pull**2
+        values = values - 0.1 * mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
     names = list(parts)
-    return ToxicityModel({names[i]: float(values[i]) for i in np.flatnonzero(np.abs(values) > 1e-3)}, float(start))
+    return ToxicityModel({names[place]: float(values[place]) for place in np.unique(part_of)})
 
 
 class _WordScores(dict):
@@ -157,29 +168,31 @@ def toxicity(text: Column, model: ToxicityModel, spark_context, offending: float
     """A struct: ``score`` from 0 to 1, and ``sentences`` with a probability of ``offending`` or more.
 
     Each sentence has its ``begin``, ``end`` (code points, end exclusive) and ``score``.
-    Texts without a word, empty and null ones included, score 0 and have no sentences.
+    Texts without a sign, empty and null ones included, score ``LEAK`` and have no sentences.
     """
     shared = spark_context.broadcast(model)
 
     @F.pandas_udf("score double, sentences array<struct<begin: int, end: int, score: double>>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scores, start = _WordScores(shared.value), shared.value.start
+        scores = _WordScores(shared.value)
         for texts in batches:
-            begins, ends, odds, counts = [], [], [], []
+            places, signs, counts = [], [], []
             for text in texts:
-                before = len(odds)
+                before = len(signs)
                 for begin, end, words in sentences(text):
-                    begins.append(begin)
-                    ends.append(end)
-                    odds.append(sum(map(scores.__getitem__, set(words)), start))
-                counts.append(len(odds) - before)
-            odds, document = np.array(odds), np.repeat(np.arange(len(counts)), counts)
-            clean = np.bincount(document, -np.logaddexp(0, odds), len(counts))
+                    sign = sum(map(scores.__getitem__, set(words)))
+                    if sign > 0:
+                        places.append((begin, end))
+                        signs.append(sign)
+                counts.append(len(signs) - before)
+            signs, document = np.array(signs, float), np.repeat(np.arange(len(counts)), counts)
+            clean = np.exp(np.log1p(-LEAK) + np.bincount(document, _left_clean(signs), len(counts)))
+            chance = -np.expm1(_left_clean(signs))
             found = [[] for _ in counts]
-            chance = 1 / (1 + np.exp(-odds))
             for place in np.flatnonzero(chance >= offending).tolist():
-                found[document[place]].append({"begin": begins[place], "end": ends[place], "score": float(chance[place])})
-            yield pd.DataFrame({"score": np.abs(np.expm1(clean)), "sentences": found})
+                begin, end = places[place]
+                found[document[place]].append({"begin": begin, "end": end, "score": float(chance[place])})
+            yield pd.DataFrame({"score": 1 - clean, "sentences": found})
 
     return judge(text)
 
