@@ -13,11 +13,14 @@ def _col(c) -> Column:
 def split_fields(line) -> Column:
     """Split a line on every ``;`` into an ``array<string>``.
 
-    Quotes are ordinary characters, leading and inner empty fields are kept,
-    trailing empty fields are dropped and a blank line gives one empty field.
-    Text is kept byte for byte.
+    Quotes are ordinary characters, leading and inner empty fields are kept and
+    trailing empty fields are dropped. A blank line gives one empty field, a line
+    of separators alone none. Text is kept byte for byte.
     """
-    return F.split(F.rtrim(_col(line), F.lit(SEPARATOR)), SEPARATOR)
+    text = _col(line)
+    kept = F.rtrim(text, F.lit(SEPARATOR))
+    only_separators = (kept == "") & (text != "")
+    return F.when(only_separators, F.array().cast("array<string>")).otherwise(F.split(kept, SEPARATOR))
 
 
 def field(fields, index: int) -> Column:

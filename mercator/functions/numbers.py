@@ -26,3 +26,23 @@ def parse_number(text) -> Column:
     """
     trimmed = F.trim(_col(text))
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+
+
+# Any written form of a double: NaN and Infinity with an optional sign, decimal numbers, and hexadecimal
+# ones with a binary exponent; the last two may end in a type letter.
+ANY_NUMBER_PATTERN = (
+    r"^[+-]?(?:NaN|Infinity|(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    r"|0[xX](?:[0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[dDfF]?)\z"
+)
+_BLANKS = "".join(map(chr, range(33)))
+
+
+def parse_any_number(text) -> Column:
+    """The double written in ``text`` in any form that Java programs read, or null.
+
+    Spaces, tabs and control characters around it are ignored. ``1d`` is 1.0,
+    ``0x1.8p3`` is 12.0 and ``-NaN`` is NaN.
+    """
+    trimmed = F.trim(_col(text), F.lit(_BLANKS))
+    unsigned = F.when(trimmed.endswith("NaN"), F.lit("NaN")).otherwise(trimmed)
+    return F.when(trimmed.rlike(ANY_NUMBER_PATTERN), unsigned.try_cast("double"))

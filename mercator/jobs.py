@@ -6,11 +6,16 @@ itself lives in ``mercator.plans`` (batch) and ``mercator.streaming``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .layout import DEFAULT_COUNTRY
+from .operators.medians import written
+from .plans import cleaning, trade_analysis
 from .plans import lines as L
 from .plans import quality as Q
 from .plans import typed as T
 from .session import work_dir
+from .sinks.current_trades import merge_trade_lines, read_current_trades
 from .sources.streams import read_feed_stream
 from .sources.tables import read_trade_feed, read_trade_lines, read_trade_records, table_path
 from .streaming.feed import (
@@ -21,6 +26,7 @@ from .streaming.feed import (
     start_feed_daily_senders,
     start_feed_fitness,
     start_feed_ingest,
+    start_feed_merge,
     start_feed_report,
 )
 from .streaming.runs import AVAILABLE_NOW
@@ -266,3 +272,61 @@ def late_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def commodity_code_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.commodity_code_descriptions(_records(spark, tables_dir))
+
+
+# Analyses of the typed trade table.
+
+
+def export_specialisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trade_analysis.export_specialisation(_records(spark, tables_dir))
+
+
+def country_export_fitness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trade_analysis.country_export_fitness(_records(spark, tables_dir))
+
+
+def country_trade_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trade_analysis.country_trade_balance(_records(spark, tables_dir))
+
+
+def declared_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trade_analysis.declared_total_check(_records(spark, tables_dir))
+
+
+def unit_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trade_analysis.unit_value_outliers(_records(spark, tables_dir))
+
+
+# Tables that are published.
+
+
+def clean_trade_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return written(spark, cleaning.clean_trade_records(_records(spark, tables_dir)), "clean-trade-records")
+
+
+def complete_trade_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return written(spark, cleaning.complete_trade_records(_records(spark, tables_dir)), "complete-trade-records")
+
+
+def merge_feed_into_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all delivered files into a new trade table, then the feed's messages as they come."""
+    out = work_dir(spark, "current-trades")
+    merge_trade_lines(_lines(spark, tables_dir), f"{out}/table")
+    feed = read_feed_stream(spark, table_path(tables_dir, "trade_feed"))
+    start_feed_merge(feed, f"{out}/table", f"{out}/stream", AVAILABLE_NOW).await_completion()
+    return read_current_trades(spark, f"{out}/table")
+
+
+def requested_trade_reports(
+    spark: SparkSession, tables_dir: str, value: str = "Export", year: str = "2014", flow: str = "Import", country: str = None
+) -> DataFrame:
+    """The three reports that take parameters, over the raw lines and the typed table: source, report, label, value.
+
+    Without a ``country``, it is the busiest one besides the default reports' own.
+    """
+    records = _records(spark, tables_dir)
+    country = country or T.busiest_country(records, besides=DEFAULT_COUNTRY) or DEFAULT_COUNTRY
+    asked = {"value": value, "year": year, "flow": flow, "country": country}
+    lines = L.all_trade_reports(_lines(spark, tables_dir), **asked).select(F.lit("lines").alias("source"), "*")
+    typed = T.typed_trade_reports(records, **asked).select(F.lit("records").alias("source"), "*")
+    return lines.unionByName(typed).where(F.col("report").isin(*L.REQUESTED_REPORTS))

@@ -14,7 +14,7 @@ The ``*_SQL`` constants state the same results in plain SQL over a view named
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import is_number_text
+from ..functions.numbers import is_number_text, parse_any_number
 from ..functions.render import render_count, render_double
 from ..layout import DEFAULT_COUNTRY, DEFAULT_FLOW, DEFAULT_VALUE, DEFAULT_YEAR, FIELD_POSITIONS
 from ..operators.ordering import number_in_order
@@ -40,6 +40,11 @@ FITNESS_FLAGS = {
 }
 
 
+# Fields of a line, in SQL: a line of separators alone has none.
+FIELDS_SQL = """CASE WHEN line <> '' AND rtrim(line, ';') = '' THEN CAST([] AS VARCHAR[])
+                ELSE string_split(rtrim(line, ';'), ';') END"""
+
+
 def parsed_lines_sql(table: str = "trade_lines", keys: str = "source_file, byte_offset") -> str:
     """A SQL ``parsed`` view of ``table``'s lines: split fields (1-based) and the trade value grammar."""
     return rf"""
@@ -53,7 +58,7 @@ parsed AS (
          CASE WHEN regexp_full_match(trim(f[6]),
            '(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)')
               THEN TRY_CAST(trim(f[6]) AS DOUBLE) END AS price
-  FROM (SELECT *, string_split(rtrim(line, ';'), ';') AS f FROM {table}) AS s
+  FROM (SELECT *, {FIELDS_SQL} AS f FROM {table}) AS s
 )"""
 
 
@@ -69,22 +74,34 @@ def split_trade_lines(lines: DataFrame) -> DataFrame:
     return _parsed(lines, with_price=False).select("source_file", "byte_offset", "fields")
 
 
-SPLIT_TRADE_LINES_SQL = """
-SELECT source_file, byte_offset, string_split(rtrim(line, ';'), ';') AS fields FROM trade_lines
-"""
+SPLIT_TRADE_LINES_SQL = f"SELECT source_file, byte_offset, {FIELDS_SQL} AS fields FROM trade_lines"
 
 
 def parse_price_field(lines: DataFrame) -> DataFrame:
-    """Field 5 of every line that has one (headers included), parsed as a trade value."""
-    return (
-        _parsed(lines)
-        .where(F.col("field_count") > 5)
-        .select("source_file", "byte_offset", "price_text", "price", F.col("price_ok").alias("ok"))
-    )
-
+    """Field 5 of every line that has one (headers included), parsed as a number in any written form.
 
-PARSE_PRICE_FIELD_SQL = "WITH " + PARSED_LINES_SQL + """
-SELECT source_file, byte_offset, price_text, price, price_ok AS ok FROM parsed WHERE n > 5
+    More forms are numbers here than in the reports: see ``functions.numbers.parse_any_number``.
+    """
+    rows = _parsed(lines, with_price=False).where(F.col("field_count") > 5)
+    rows = rows.select("source_file", "byte_offset", "price_text", parse_any_number("price_text").alias("price"))
+    return rows.withColumn("ok", F.col("price").isNotNull())
+
+
+# Hexadecimal numbers are their digits as a whole number, moved by the exponent and by four bits per fraction digit.
+PARSE_PRICE_FIELD_SQL = "WITH " + PARSED_LINES_SQL + r"""
+SELECT source_file, byte_offset, price_text, price, price IS NOT NULL AS ok FROM (
+  SELECT *, CASE
+    WHEN regexp_full_match(t, '[+-]?NaN') THEN CAST('NaN' AS DOUBLE)
+    WHEN regexp_full_match(t, '[+-]?(Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)')
+      THEN TRY_CAST(regexp_replace(t, '([0-9.])[dDfF]$', '\1') AS DOUBLE)
+    WHEN h[2] <> '' OR h[3] <> ''
+      THEN CASE h[1] WHEN '-' THEN -1.0 ELSE 1.0 END * CAST('0x' || h[2] || h[3] AS BIGINT)
+           * pow(2.0, CAST(h[4] AS INTEGER) - 4 * length(h[3])) END AS price
+  FROM (SELECT source_file, byte_offset, price_text, t,
+               [regexp_extract(t, hex, 1), regexp_extract(t, hex, 2), regexp_extract(t, hex, 3), regexp_extract(t, hex, 4)] AS h
+        FROM (SELECT source_file, byte_offset, price_text, regexp_replace(price_text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t,
+                     '^([+-]?)0[xX]([0-9a-fA-F]*)\.?([0-9a-fA-F]*)[pP]([+-]?[0-9]+)[dDfF]?$' AS hex
+              FROM parsed WHERE n > 5) AS a) AS b) AS c
 """
 
 
@@ -246,9 +263,9 @@ def field_value_counts(lines: DataFrame) -> DataFrame:
     return values.groupBy("value").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
-FIELD_VALUE_COUNTS_SQL = """
+FIELD_VALUE_COUNTS_SQL = f"""
 SELECT value, count(*) AS occurrences
-FROM (SELECT unnest(string_split(rtrim(line, ';'), ';')) AS value FROM trade_lines) AS v
+FROM (SELECT unnest({FIELDS_SQL}) AS value FROM trade_lines) AS v
 GROUP BY value
 """
 
@@ -401,6 +418,10 @@ UNION ALL SELECT 'year_flow', format('{} {} : ', year, flow), CAST(count(*) AS D
 """
 
 
+# Reports whose groups depend on the requested value, country, flow or year.
+REQUESTED_REPORTS = ("occurrences", "commodity_flow_total", "country_export_mean")
+
+
 def report_text_lines(groups: DataFrame, report: str) -> DataFrame:
     """Report file lines ``label<TAB>value`` of one report's groups, numbered in byte order of the text."""
     spec = REPORTS_BY_NAME[report]

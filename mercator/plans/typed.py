@@ -337,6 +337,13 @@ def typed_trade_reports(records: DataFrame, **params) -> DataFrame:
     return long_report_rows(typed_report_groups(records, **params))
 
 
+def busiest_country(records: DataFrame, besides: str) -> str | None:
+    """The country with most records, another one left aside (ties: the first in byte order)."""
+    counts = records.where(F.col("country") != besides).groupBy("country").agg((-F.count(F.lit(1))).alias("less"))
+    first = counts.agg(F.min(F.struct("less", "country")).alias("first")).first().first
+    return first and first.country
+
+
 TYPED_TRADE_REPORTS_SQL = """
 SELECT 'occurrences' AS report, value AS label, CAST(occurrences AS DOUBLE) AS value FROM (""" + VALUE_OCCURRENCES_SQL + """) AS q1
 UNION ALL SELECT 'yearly', year, CAST(count(*) AS DOUBLE) FROM trade_records GROUP BY year

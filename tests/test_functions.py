@@ -4,12 +4,14 @@ import math
 import random
 import struct
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mercator.functions import is_number_text, java_double_text, parse_number, render_double, split_fields
+from mercator.plans import lines as line_queries
 
 
 @pytest.mark.parametrize(
@@ -150,3 +152,32 @@ def test_pushed_filters_do_not_copy_the_split(spark):
         plan.explain("extended")
     optimized = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("split(") == 1
+
+
+def test_a_line_of_separators_has_no_fields(spark):
+    cases = {"": [""], ";": [], ";;;": [], "a;;b;;": ["a", "", "b"], ";a": ["", "a"], " ;": [" "]}
+    rows = spark.createDataFrame([("f", i, line) for i, line in enumerate(cases)], "source_file string, byte_offset long, line string")
+    found = line_queries.split_trade_lines(rows).orderBy("byte_offset").collect()
+    assert [r.fields for r in found] == list(cases.values())
+    typed = line_queries.ingest_trade_lines(rows.where("line = ';;;'")).first()
+    assert typed.country is None
+    assert line_queries.line_query_fitness(rows.where("line = ';'")).first().field_count == 0
+
+
+def test_numbers_in_any_written_form(spark):
+    cases = {
+        "1d": 1.0, "2.5F": 2.5, "0x1.8p3": 12.0, "-0X.8P1f": -1.0, "\t7.5": 7.5, "\x00 3 \x1f": 3.0, "+Infinity": math.inf,
+        "1e400": math.inf, ".5": 0.5, "5.": 5.0, "-NaN": math.nan, "NaN": math.nan, "": None, "1,5": None, "abc": None,
+        "nan": None, "12.3.4": None, "0x1.8": None, "0xp1": None, "NaNd": None, "Infinityf": None, "1 d": None, "\u00a07": None, "inf": None,
+    }
+    lines = [("f", i, f"a;b;c;d;e;{text};x") for i, text in enumerate(cases)]
+    rows = spark.createDataFrame(lines, "source_file string, byte_offset long, line string")
+    found = line_queries.parse_price_field(rows).orderBy("byte_offset").collect()
+    for row, (text, number) in zip(found, cases.items(), strict=True):
+        assert row.price_text == text and row.ok == (number is not None)
+        assert row.price == number or (row.price != row.price and number != number), text
+    con = duckdb.connect()
+    con.execute("CREATE TABLE trade_lines (source_file VARCHAR, byte_offset BIGINT, line VARCHAR)")
+    con.executemany("INSERT INTO trade_lines VALUES (?, ?, ?)", lines)
+    stated = con.execute(line_queries.PARSE_PRICE_FIELD_SQL + " ORDER BY byte_offset").fetchall()
+    assert [repr(r[3]) for r in stated if "400" not in r[2]] == [repr(r.price) for r in found if "400" not in r.price_text]
