@@ -5,8 +5,13 @@ its 64-byte pieces, so equal windows share a bucket. Neighbouring windows mostly
 have the same bucket and travel as one run, of which first only fingerprints are
 exchanged. Runs with equal bytes are repeats. Where different runs share a bucket,
 their bytes are fetched and the bucket's suffixes are sorted (``suffix_blocks``), one
-bucket at a time. A bucket with very many different runs is first divided by the
-ends of its windows.
+bucket at a time.
+
+A passage that very many texts share in different surroundings gives a bucket too many
+different runs for one task. Such a bucket is divided by what its windows begin and end
+with, which neighbouring windows mostly have in common, so that they go on as shorter
+runs. Inside the passage these are equal and need no sorting; only where they reach into
+the surroundings are they divided once more, into single windows.
 """
 
 from __future__ import annotations
@@ -27,6 +32,8 @@ PIECE = 64
 #: Different runs of a bucket that one task sorts together.
 BUCKET_RUNS = 2000
 LONGEST_RUN = 1024
+#: Pieces at either end of a window that divide a bucket with more runs than that.
+END_PIECES = 34
 _AT_ONCE = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 
@@ -53,20 +60,29 @@ def window_runs(data: bytes, width: int) -> np.ndarray:
     return np.concatenate(found, axis=1) if found else np.empty((5, 0), np.int64)
 
 
-def _part_runs(data: np.ndarray, width: int) -> np.ndarray:
+def _piece_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``PIECE`` bytes from every place on."""
     pieces, size = data.astype(np.uint64) + np.uint64(1), 1
     while size < PIECE:
         pieces = pieces[:-size] * _POWERS[size] + pieces[size:]
         size *= 2
-    pieces = mix(pieces)
-    # The smallest leading bits with their place behind them: the leftmost of equals wins.
-    least = pieces & ~np.uint64((1 << 20) - 1) | np.arange(pieces.size, dtype=np.uint64)
-    size, span = 1, width - PIECE + 1
+    return mix(pieces)
+
+
+def _least(values: np.ndarray, span: int) -> np.ndarray:
+    """The smallest of every ``span`` neighbouring values."""
+    size = 1
     while 2 * size <= span:
-        least = np.minimum(least[:-size], least[size:])
+        values = np.minimum(values[:-size], values[size:])
         size *= 2
-    if size < span:
-        least = np.minimum(least[: size - span], least[span - size :])
+    return np.minimum(values[: size - span], values[span - size :]) if size < span else values
+
+
+def _part_runs(data: np.ndarray, width: int) -> np.ndarray:
+    pieces = _piece_hashes(data)
+    # The smallest leading bits with their place behind them: the leftmost of equals wins.
+    least = pieces & ~np.uint64((1 << 20) - 1) | np.arange(pieces.size, dtype=np.uint64)
+    least = _least(least, width - PIECE + 1)
     place = (least & np.uint64((1 << 20) - 1)).astype(np.int64)
     bucket = pieces[place]
     cuts = np.flatnonzero(bucket[1:] != bucket[:-1]) + 1
@@ -100,25 +116,46 @@ def _all_runs(texts: DataFrame, width: int) -> DataFrame:
     return long_enough.mapInPandas(runs, "name long, size int, bucket long, print long, first int, count int, inside int")
 
 
-def _sorted_buckets(strings: DataFrame, width: int) -> DataFrame:
-    """Rows (bucket, print, from, to): stretches of a run's windows that occur elsewhere, from sorted buckets."""
-    schema = "bucket long, print long, from int, to int"
+def divided(data: bytes, width: int, ends: int) -> Iterator[tuple[int, int, bytes]]:
+    """The run's windows as shorter runs (key, first window, bytes): those that follow each other with one key.
+
+    Equal windows have equal keys. A key is made of the smallest hashes among the first
+    and the last ``ends`` pieces of a window; with a single one, windows stay alone.
+    """
+    pieces = _piece_hashes(np.frombuffer(data, np.uint8))
+    least, windows = _least(pieces, ends), len(data) - width + 1
+    keys = mix(least[:windows] * _POWERS[1] + least[least.size - windows :])
+    cuts = np.arange(1, windows) if ends == 1 else np.flatnonzero(keys[1:] != keys[:-1]) + 1
+    edges = [0, *cuts.tolist(), windows]
+    for first, last in zip(edges, edges[1:]):
+        yield int(keys[first].view(np.int64)), first, data[first : last + width - 1]
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """One row per run, or per window of a large bucket's run, with the block that it is sorted in."""
+
+def _divided(strings: DataFrame, width: int, ends: int, path: str) -> DataFrame:
+    """The strings' windows as shorter runs, with the number of ``copies`` of each and whether it is the ``first`` of them."""
+
+    def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for row in batch.itertuples(index=False):
-                if not row.large:
-                    rows.append((row.bucket, row.bucket, row.print, 0, row.copies, row.bytes))
-                    continue
-                for start in range(len(row.bytes) - width + 1):
-                    window = row.bytes[start : start + width]
-                    ends = np.frombuffer(window[:16] + window[-16:], np.int64).astype(np.uint64)
-                    block = int(mix(ends * _POWERS[1:5]).sum().view(np.int64))
-                    rows.append((block, row.bucket, row.print, start, row.copies, window))
+            rows = [
+                (row.block ^ key, row.bucket, row.print, row.start + first, row.copies, part)
+                for row in batch.itertuples(index=False)
+                for key, first, part in divided(row.bytes, width, ends)
+            ]
             yield pd.DataFrame(rows, columns=["block", "bucket", "print", "start", "copies", "bytes"])
 
+    schema = "block long, bucket long, print long, start int, copies long, bytes binary"
+    strings.mapInPandas(divide, schema).withColumn("content", F.xxhash64("bytes")).write.parquet(path)
+    rows = strings.sparkSession.read.parquet(path)
+    place = F.struct("bucket", "print", "start")
+    same = rows.groupBy(F.col("block").alias("of"), F.col("content").alias("like")).agg(F.sum("copies").alias("all"), F.min(place).alias("one"))
+    rows = rows.join(same, (F.col("block") == F.col("of")) & (F.col("content") == F.col("like")))
+    return rows.select("block", "bucket", "print", "start", F.col("all").alias("copies"), "bytes", (place == F.col("one")).alias("first"))
+
+
+def _sorted_buckets(strings: DataFrame, width: int, path: str) -> DataFrame:
+    """Rows (bucket, print, from, to): stretches of a run's windows that occur elsewhere, from sorted buckets."""
+    schema = "bucket long, print long, from int, to int"
+
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in batches:
@@ -138,17 +175,26 @@ def _sorted_buckets(strings: DataFrame, width: int) -> DataFrame:
         found = []
         for low, high in zip(edges, edges[1:]):
             block = rows.iloc[low:high]
-            values, which = np.unique(block["bytes"].to_numpy(), return_inverse=True)
-            copies = np.bincount(which, weights=block["copies"])
-            repeated = repeated_windows(list(values), width)
-            for row, value in zip(block.itertuples(index=False), which):
-                mask = repeated[value] | (copies[value] > 1)
+            repeated = repeated_windows(block["bytes"].tolist(), width)
+            for row, mask in zip(block.itertuples(index=False), repeated):
+                mask = mask | (row.copies > 1)
                 cuts = np.flatnonzero(np.diff(mask.astype(np.int8), prepend=0, append=0))
                 found += [(row.bucket, row.print, row.start + a, row.start + b) for a, b in cuts.reshape(-1, 2).tolist()]
         return pd.DataFrame(found, columns=["bucket", "print", "from", "to"])
 
-    rows = strings.mapInPandas(windows, "block long, bucket long, print long, start int, copies long, bytes binary")
-    return rows.repartition("block").sortWithinPartitions("block").mapInPandas(sort, schema)
+    columns = ("block", "bucket", "print", "start", "copies", "bytes")
+    strings = strings.withColumns({"block": F.col("bucket"), "start": F.lit(0)})
+    shorter = _divided(strings.where("large").select(*columns), width, END_PIECES, f"{path}/ends")
+    # A run with copies is repeated as a whole; one of them stays to be compared with others.
+    windows = (F.col("start") + F.octet_length("bytes") - width + 1).alias("to")
+    whole = shorter.where("copies > 1 and not first").select("bucket", "print", F.col("start").alias("from"), windows)
+    one_each = shorter.where("first")
+    sizes = one_each.groupBy(F.col("block").alias("sized")).agg((F.count("*") > BUCKET_RUNS).alias("large"))
+    one_each = one_each.join(sizes, F.col("block") == F.col("sized"))
+    single = _divided(one_each.where("large").select(*columns), width, 1, f"{path}/windows")
+    alone = single.where("copies > 1").select("bucket", "print", F.col("start").alias("from"), (F.col("start") + 1).alias("to"))
+    rows = strings.where("not large").select(*columns).union(one_each.where("not large").select(*columns))
+    return rows.repartition("block").sortWithinPartitions("block").mapInPandas(sort, schema).union(whole).union(alone)
 
 
 def _run_bytes(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
@@ -193,7 +239,9 @@ def repeated_stretches(texts: DataFrame, width: int) -> DataFrame:
     runs = runs.join(kinds, F.col("bucket") == F.col("shared")).drop("shared", "inside")
     equal = runs.where("NOT mixed").selectExpr("name", "size", "first AS begin", f"first + count - 1 + {width} AS end")
     runs = runs.where("mixed")
-    found = _sorted_buckets(_run_bytes(texts, runs, width), width)
+    strings = _run_bytes(texts, runs, width)
+    strings.write.option("compression", "zstd").parquet(f"{path}/strings")
+    found = _sorted_buckets(spark.read.parquet(f"{path}/strings"), width, path)
     found = found.withColumnsRenamed({"bucket": "in_bucket", "print": "in_print"})
     found = runs.join(found, (F.col("bucket") == F.col("in_bucket")) & (F.col("print") == F.col("in_print")))
     return equal.union(found.selectExpr("name", "size", "first + from AS begin", f"first + to - 1 + {width} AS end"))

@@ -135,7 +135,14 @@ def test_held_out_languages(spark, data_root):
     assert len(rows) > 100 and sum(r.lang == r.lang_pred for r in rows) >= 0.98 * len(rows)
 
 
-def test_repeats_equal_brute_force(spark, documents, nothing):
+@pytest.mark.parametrize("bucket_runs", [repeats.BUCKET_RUNS, 2])
+def test_repeats_equal_brute_force(spark, documents, nothing, monkeypatch, bucket_runs):
+    monkeypatch.setattr(repeats, "BUCKET_RUNS", bucket_runs)
+    passage = _text(7, 60)
+    # One passage in different surroundings, cut short or with a changed word in some.
+    shared = [f"{_text(300 + i, 30)} {passage[i % 3 :]} {_text(400 + i, 30)}" for i in range(12)]
+    shared += [passage[:230], passage.replace("mina", "MINA"), passage[100:] + passage[:250]]
+    documents = documents.union(spark.createDataFrame([(50 + i, t, None, None, None) for i, t in enumerate(shared)], documents.schema))
     width, rows = 200, documents.select("doc_id", "text").collect()
     data = [(r.text or "").encode() for r in rows]
     places = {}
@@ -163,6 +170,20 @@ def test_large_buckets_are_divided(spark, monkeypatch):
     assert all(len(shared) <= r.n_removed <= len(shared) + 20 and r.n_spans == 1 for r in found)
 
 
+def test_a_divided_run_keeps_neighbouring_windows_together():
+    texts = [f"{_text(100 + i, 40)} {_text(7, 60)} {_text(200 + i, 40)}".encode() for i in range(20)]
+    runs = [list(repeats.divided(text, 200, repeats.END_PIECES)) for text in texts]
+    windows = sum(len(text) - 199 for text in texts)
+    assert sum(map(len, runs)) < windows / 5
+    for ends in (repeats.END_PIECES, 1):
+        keys = {}
+        for text in texts:
+            for key, first, part in repeats.divided(text, 200, ends):
+                assert text[first:].startswith(part)
+                for place in range(len(part) - 199):
+                    assert keys.setdefault(part[place : place + 200], key) == key
+
+
 def test_raking_meets_the_targets(documents, nothing):
     tokens = {(a, b): n for a, b, n in [("x", "p", 500), ("x", "q", 100), ("other", "p", 300), ("other", "q", 700)]}
     raked = mixing.rake(tokens, {"source": {"x": 0.5}, "kind": {"p": 0.6, "q": 0.4}}, keep=0.3)
