@@ -131,15 +131,14 @@ def predicted_language(text: Column, model: LanguageModel, spark_context) -> Col
 def has_letters(text: Column) -> Column:
     """Whether a text has a letter of any script; false for null."""
 
-    @F.pandas_udf("boolean")
-    def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
-
-    return found(text)
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """All rows and columns of the documents with a struct ``language`` (lang_pred, score) behind them."""
+    """All rows and columns of the documents with a struct ``language`` (lang_pred, score) behind them.
+
+    It replaces a column of that name.
+    """
     return documents.withColumn(
         "language", predicted_language(F.col("text"), model, documents.sparkSession.sparkContext)
     )

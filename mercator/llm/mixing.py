@@ -51,11 +51,12 @@ def text_topic(text: Column) -> Column:
     )
 
 
-def _strata(targets: Targets) -> list[Column]:
+def _strata(targets: Targets, topic: Column) -> list[Column]:
     """Each marginal's value, with unnamed and null values as ``other``."""
+    values = [topic if name == "topic" else F.col(name) for name in targets]
     return [
-        F.when(F.col(name).isin(*shares), F.col(name)).otherwise(OTHER).alias(f"stratum_{place}")
-        for place, (name, shares) in enumerate(targets.items())
+        F.when(value.isin(*shares), value).otherwise(OTHER).alias(f"stratum_{place}")
+        for place, (value, shares) in enumerate(zip(values, targets.values()))
     ]
 
 
@@ -126,21 +127,11 @@ def rake_largest(tokens: Mapping[tuple, float], targets: Targets, keep: float) -
     return raked
 
 
-def sampling_probabilities(documents: DataFrame, targets: Targets = DEFAULT_TARGETS, keep: float = 0.4) -> DataFrame:
-    """All rows and columns of the documents with n_tokens, probability and selected behind them.
-
-    The marginals are columns of the documents; ``topic`` is derived from the text if
-    there is no such column. The strata that meet on the driver are as many as the
-    targets allow, however many values the columns have. Documents without tokens
-    are never selected. Rows with the same id and text are drawn alike. The sample is
-    smaller than ``keep`` where only that meets the targets; the log has the size and
-    the error reached.
-    """
-    rows = documents.withColumn("n_tokens", token_count(F.col("text")))
-    derived = "topic" in targets and "topic" not in documents.columns
-    if derived:
-        rows = rows.withColumn("topic", text_topic(F.col("text")))
-    counted = rows.select("n_tokens", *_strata(targets)).groupBy(*(f"stratum_{i}" for i in range(len(targets))))
+def _mixture(documents: DataFrame, targets: Targets, keep: float) -> dict[str, Column]:
+    """Each document's topic, n_tokens, probability and selected, in terms of the columns that it came with."""
+    topic = F.col("topic") if "topic" in documents.columns else text_topic(F.col("text"))
+    strata, n_tokens = _strata(targets, topic), token_count(F.col("text"))
+    counted = documents.select(n_tokens.alias("n_tokens"), *strata).groupBy(*(f"stratum_{i}" for i in range(len(targets))))
     tokens = {tuple(row[:-1]): row[-1] for row in counted.agg(F.sum("n_tokens")).collect()}
     raked = rake_largest(tokens, targets, keep)
     share = raked.tokens / max(1, sum(tokens.values()))
@@ -148,11 +139,24 @@ def sampling_probabilities(documents: DataFrame, targets: Targets = DEFAULT_TARG
     _log.log(level, "Sample of %.4f of all tokens (%.4f asked for), shares off by up to %.5f", share, keep, raked.error)
     chance = F.lit(0.0)
     if raked.strata:
-        key = lambda values: F.to_json(F.array(*values))
         table = F.create_map(*(F.lit(x) for k, p in raked.strata.items() for x in (_json(k), p)))
-        chance = F.coalesce(table[key(_strata(targets))], F.lit(0.0))
+        chance = F.coalesce(table[F.to_json(F.array(*strata))], F.lit(0.0))
     draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1 << 40)) / float(1 << 40)
-    return rows.withColumn("probability", chance).withColumn("selected", (F.col("n_tokens") > 0) & (draw < F.col("probability")))
+    return {"topic": topic, "n_tokens": n_tokens, "probability": chance, "selected": (n_tokens > 0) & (draw < chance)}
+
+
+def sampling_probabilities(documents: DataFrame, targets: Targets = DEFAULT_TARGETS, keep: float = 0.4) -> DataFrame:
+    """All rows and columns of the documents with topic, n_tokens, probability and selected.
+
+    A topic that the documents have is kept; columns with the other names are replaced.
+    The marginals are columns of the documents; ``topic`` is derived from the text if
+    there is no such column. The strata that meet on the driver are as many as the
+    targets allow, however many values the columns have. Documents without tokens
+    are never selected. Rows with the same id and text are drawn alike. The sample is
+    smaller than ``keep`` where only that meets the targets; the log has the size and
+    the error reached.
+    """
+    return documents.withColumns(_mixture(documents, targets, keep))
 
 
 def _json(values: tuple) -> str:
@@ -163,4 +167,4 @@ def _json(values: tuple) -> str:
 
 def sample_mixture(documents: DataFrame, targets: Targets = DEFAULT_TARGETS, keep: float = 0.4) -> DataFrame:
     """The documents drawn by their probabilities, with the columns they came with."""
-    return sampling_probabilities(documents, targets, keep).where("selected").select(*documents.columns)
+    return documents.where(_mixture(documents, targets, keep)["selected"])

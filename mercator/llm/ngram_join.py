@@ -242,6 +242,7 @@ def drop_near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5
     found = similar_documents(documents, threshold, size, recall)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "tie")).alias("first")
     kept = found.groupBy("group").agg(first).select(F.col("first.tie").alias("kept_tie"))
-    rows = documents.withColumn("kept_by", F.xxhash64(*documents.columns))
+    # The documents' own columns stay inside a struct, so that no name can clash.
+    rows = documents.select(F.struct("*").alias("document"), F.xxhash64(*documents.columns).alias("kept_by"))
     rows = rows.join(kept, F.col("kept_by") == F.col("kept_tie")).dropDuplicates(["kept_by"])
-    return rows.select(*documents.columns)
+    return rows.select("document.*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from .url_filter import judge_urls, labelled_urls, train_url_model
 from .warc import read_archives, write_archives
 from .whitening import whitened_components
 
+_log = logging.getLogger(__name__)
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -96,9 +98,13 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written as WARC archives, and the records read back from them."""
     path = work_dir(spark, "archives")
-    write_archives(_read(spark, tables_dir, "pages"), path)
-    found = read_archives(spark, path, payloads=False).where("problem is null")
-    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    write_archives(_read(spark, tables_dir, "pages"), f"{path}/written")
+    read_archives(spark, f"{path}/written", payloads=False).write.parquet(f"{path}/records")
+    found = spark.read.parquet(f"{path}/records")
+    gaps, lost = found.where("problem is not null").agg(F.count("*"), F.sum(F.col("end") - F.col("start"))).first()
+    if gaps:
+        _log.warning("%d damaged stretches of %d bytes in the archives; see problem in %s/records", gaps, lost, path)
+    return found.where("problem is null").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import functools
 import json
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -35,8 +34,15 @@ CHUNK_IDS = 1 << 18
 KNOWN_PIECES = 1_000_000
 #: Letters below this have one lower-case form and no parts to compose.
 _PLAIN_END = "\u0130"
-#: A comma or point that belongs to the mark before it, not to a word of its own.
-_JOINED_MARK = re.compile(r"[^\w\s][.,] |_[.,] ")
+
+
+def _kind(code: int) -> str:
+    """Of a Latin-1 character: a comma or point, a space, a letter or digit, or another mark."""
+    char = chr(code)
+    return "m" if char in ",." else " " if char in " \n" else "a" if char.isalnum() or char in "\t\v\f\r\x85\xa0" else "p"
+
+
+_KINDS = "".join(map(_kind, range(256))).encode()
 
 
 class PieceTokenizer:
@@ -57,8 +63,13 @@ class PieceTokenizer:
         if not self.by_piece:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         text = text.replace("\n", " ")
-        if not _JOINED_MARK.search(text):
-            text = text.replace(", ", " , ").replace(". ", " . ")
+        try:
+            kinds = text.encode("latin-1").translate(_KINDS)
+            # A comma or point behind another mark belongs to it; elsewhere it is a word of its own.
+            if b"pm " not in kinds and b"mm " not in kinds:
+                text = text.replace(", ", " , ").replace(". ", " . ")
+        except UnicodeEncodeError:
+            pass  # Letters of other scripts may end in marks once they are lower-cased.
         pieces = text.split(" ")
         try:
             return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
@@ -72,21 +83,20 @@ class PieceTokenizer:
         known = self.known
         for piece in pieces:
             if piece not in known:
-                # A mark behind a word is tokenized apart from it.
-                marked = piece[-1] in ".,!?;:" and piece[:-1].isalpha()
-                stem = piece[:-1] if marked else piece
-                if stem.isalpha() and max(stem) < _PLAIN_END:
-                    stem = stem.lower()
-                    if stem not in known:
-                        known[stem] = self._encode_word(stem)
-                elif stem not in known:
-                    known[stem] = self._encode_one(stem)
-                if marked:
+                # A mark behind a word of plain letters is tokenized apart from it.
+                stem = piece[:-1] if piece[-1] in ".,!?;:" else piece
+                if not stem.isalpha() or max(stem) >= _PLAIN_END:
+                    known[piece] = self._encode_one(piece)
+                    continue
+                word = stem.lower()
+                if word not in known:
+                    known[word] = self._encode_word(word)
+                if stem == piece:
+                    known[piece] = known[word]
+                else:
                     if piece[-1] not in known:
                         known[piece[-1]] = self._encode_one(piece[-1])
-                    known[piece] = known[stem] + known[piece[-1]]
-                else:
-                    known[piece] = known[stem]
+                    known[piece] = known[word] + known[piece[-1]]
 
     def _encode_word(self, word: str) -> bytes:
         """A lower-case word of plain letters, past the steps that only other texts need."""
@@ -105,10 +115,11 @@ def load_tokenizer(path: str) -> PieceTokenizer:
 
 
 def tokenize_in_order(documents: DataFrame, tokenizer_path: str, end_id: int = 1) -> DataFrame:
-    """Rows (part, first, doc_id, ids) in ascending doc_id order.
+    """Rows (part, first, doc_id, ids, counts) in ascending doc_id order.
 
     ``part`` numbers the ordered partitions and ``first`` counts the ids before the
-    document in its part. A null text is empty and gives the end id alone. Documents
+    document in its part. Some rows have ``counts``: how often each id occurs in the rows
+    since the last such row. A null text is empty and gives the end id alone. Documents
     without an id come first; documents that share one are ordered by their text's
     hash. Every row gives a row; other columns are ignored.
     """
@@ -125,11 +136,14 @@ def tokenize_in_order(documents: DataFrame, tokenizer_path: str, end_id: int = 1
             sizes = np.array([x.size for x in ids], np.int64)
             starts = first + np.cumsum(sizes) - sizes
             first += int(sizes.sum())
-            yield pd.DataFrame(
-                {"part": part, "first": starts, "doc_id": batch["doc_id"].astype("Int64"), "ids": [_pack(x) for x in ids]}
-            )
+            counts = [None] * len(ids)
+            if ids:
+                counts[-1] = np.bincount(np.concatenate(ids)).astype("<i8").tobytes()
+            doc_ids, packed = batch["doc_id"].astype("Int64"), [_pack(x) for x in ids]
+            yield pd.DataFrame({"part": part, "first": starts, "doc_id": doc_ids, "ids": packed, "counts": counts})
 
-    return rows.select("doc_id", "text").mapInPandas(tokenize, "part long, first long, doc_id long, ids binary")
+    schema = "part long, first long, doc_id long, ids binary, counts binary"
+    return rows.select("doc_id", "text").mapInPandas(tokenize, schema)
 
 
 def _pack(ids: np.ndarray) -> bytes:
@@ -152,13 +166,14 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for packed in batch["ids"]:
-                found = np.bincount(_unpack(packed), minlength=total.size)
-                found[: total.size] += total
-                total = found
+            for packed in batch["counts"]:
+                found = np.frombuffer(packed, "<i8")
+                longer, shorter = (found.copy(), total) if found.size > total.size else (total, found)
+                longer[: shorter.size] += shorter
+                total = longer
         yield pd.DataFrame({"id": np.flatnonzero(total), "n": total[total > 0]})
 
-    counts = tokens.select("ids").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = tokens.select("counts").where("counts is not null").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     rows = counts.toPandas()  # a row per id of the vocabulary at most
     total = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 0, np.int64)
     total[rows["id"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
@@ -186,7 +201,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
         if held:
             yield _chunk(book, held)
 
-    tokens.mapInPandas(
+    tokens.drop("counts").mapInPandas(
         encode,
         "part long, first long, doc_ids binary, has_id binary, sizes array<long>, block_bits binary, payload binary",
     ).write.option("compression", "none").parquet(f"{path}/ids")

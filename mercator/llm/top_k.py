@@ -114,7 +114,8 @@ def _search(queries: np.ndarray, own: np.ndarray, blocks: pd.DataFrame, turn: np
         lead = vectors @ turn
         most = turned[open_, :LEADING] @ lead[:, :LEADING].T
         most += rest[open_, None] * np.sqrt((lead[:, LEADING:] ** 2).sum(axis=1))
-        row, column = np.nonzero(most * (1 + 1e-9) + 1e-3 >= best.least[open_, None])
+        # Rounding may only raise the bound, also where it is negative.
+        row, column = np.nonzero(most + np.abs(most) * 1e-9 + 1e-3 >= best.least[open_, None])
         if row.size > most.size // 16:
             # Many are left: one product, then only what reaches the block's own k-th best.
             score = queries[open_] @ vectors.T

@@ -200,8 +200,6 @@ def toxicity(text: Column, model: ToxicityModel, spark_context, offending: float
 def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """All rows and columns of the documents with the struct ``name`` (score, sentences) behind them.
 
-    A column of that name must not exist yet; choose another then. Repeated rows score alike.
+    It replaces a column of that name. Repeated rows score alike.
     """
-    if name in documents.columns:
-        raise ValueError(f"the documents already have a column {name}")
     return documents.withColumn(name, toxicity(F.col("text"), model, documents.sparkSession.sparkContext))

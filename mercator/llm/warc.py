@@ -192,11 +192,19 @@ def _parse_record(content: bytes, start: int) -> tuple[dict, int]:
     end = body + int(length)
     if content[end : end + 4] != b"\r\n\r\n":
         raise ValueError("record does not end where its length says")
-    payload = bytes(content[body:end])
-    kind, digest = fields.get("warc-type", ""), fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if kind == "response" and digest:
-        if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-            raise ValueError("payload does not match its digest")
+    payload, checked = bytes(content[body:end]), True
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        # Crawlers keep the answer's own headers; the payload and its digest are about what follows.
+        headers, _, payload = payload.partition(b"\r\n\r\n")
+        # Sent in chunks, it may have been put together before it was digested.
+        checked = b"transfer-encoding:" not in headers.lower()
+    kind, digest = fields.get("warc-type", ""), fields.get("warc-payload-digest", "")
+    method, colon, value = digest.partition(":")
+    if not colon or method.lower() == "sha1":
+        digest = value or digest
+        if kind == "response" and checked and len(digest) == 32:
+            if base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest.upper():
+                raise ValueError("payload does not match its digest")
     size = fields.get("x-payload-length", "")
     return {
         "record_type": kind,

@@ -11,11 +11,14 @@ import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mercator.llm import decontaminate, language, mixing, ngram_join, personal_data, repeats, token_files, top_k, url_filter, warc
 from mercator.llm.huffman import Codebook, code_lengths
+from mercator.llm.queries import tokenizer_path
 
 WORDS = [a + b for a in ("ba", "ke", "lo", "mi", "nu", "sta", "tro") for b in ("", "na", "ple", "rix", "sum", "ted")]
 DOCUMENTS = "doc_id long, text string, lang string, source string, note string"
@@ -225,6 +228,13 @@ def test_huffman_codes_round_trip():
         assert (book.decode(*book.encode(ids), ids.size) == ids).all()
 
 
+@given(st.text(st.one_of(st.sampled_from("a ,.!?_'\n\t\x1c\x1f\x85\xa0\xadİßéÅ5²ª\u0307\u0308ǅ中ﬁ"), st.characters(codec="utf-8")), max_size=12))
+@settings(max_examples=3000, deadline=None)
+def test_pieces_have_the_ids_of_whole_texts(text):
+    tokenizer = token_files.load_tokenizer(tokenizer_path())
+    assert tokenizer.ids(text).tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files_hold_every_document(spark, documents, nothing, scratch):
     from tokenizers import Tokenizer
 
@@ -259,6 +269,15 @@ def test_top_products_equal_brute_force(spark):
     assert top_k.top_inner_products(table.limit(0)).count() == 0
 
 
+def test_negative_products_are_found(spark):
+    rng = np.random.default_rng(8)
+    vectors = np.concatenate([rng.integers(100, 3000, (40, 8)), -rng.integers(100, 3000, (400, 8))]) * 1000.0
+    rows = [(0, vectors[0].tolist()), *((2 * i + 1, v.tolist()) for i, v in enumerate(vectors[40:])), (9001, vectors[60].tolist())]
+    found = top_k.top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), scale=1.0).collect()
+    scores = sorted((-int(np.dot(vectors[0], v)), i) for i, v in rows[1:])[:5]
+    assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank)] == scores and scores[0][0] > 0
+
+
 def test_near_copies_share_a_class(spark, documents, nothing):
     found = ngram_join.similar_documents(documents).collect()
     assert len(found) == documents.count()
@@ -330,6 +349,22 @@ def test_archives_round_trip_and_refer_to_copies(spark, scratch):
     assert {i: r.refers_to for i, r in found.items() if r.record_type == "revisit"} == {3: 1, None: 1, 5: 2}
 
 
+def _crawled(body, digest, headers=b"HTTP/1.1 200 OK\r\nContent-Type: text/html"):
+    """A response record as crawlers write it, made up for the test."""
+    block = headers + b"\r\n\r\n" + body
+    head = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http; msgtype=response\r\nWARC-Payload-Digest: "
+    return head + digest + b"\r\nContent-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n"
+
+
+def test_crawled_archives_are_read_whole():
+    sha1 = base64.b32encode(hashlib.sha1(b"<html>").digest())
+    chunked = _crawled(b"6\r\n<html>\r\n0\r\n\r\n", b"sha1:" + sha1, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked")
+    content = _crawled(b"<html>", b"sha1:" + sha1) + gzip.compress(_crawled(b"<html>", b"sha256:0f")) + chunked
+    assert [(r["problem"], r["payload"][:6]) for r in warc.scan_archive(content)][:2] == [(None, b"<html>")] * 2
+    assert len(list(warc.scan_archive(content))) == 3 and not any(r["problem"] for r in warc.scan_archive(content))
+    assert [r["problem"] is None for r in warc.scan_archive(_crawled(b"<htmL>", b"sha1:" + sha1) + content)] == [False, True, True, True]
+
+
 def test_damaged_archives_are_salvaged():
     records = [f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n".encode() for i in range(4)]
     broken = records[1].replace(b"abc", b"a")  # deliberately cut short
@@ -338,3 +373,19 @@ def test_damaged_archives_are_salvaged():
         rows = list(warc.scan_archive(content))
         assert [r.get("page_id") for r in rows] == [0, None, 2, 3]
         assert (rows[1]["start"], rows[1]["end"]) == (len(pack(records[0])), len(pack(records[0])) + len(bad))
+
+
+def test_the_pipeline_keeps_all_columns(spark, documents, scratch):
+    """Columns named like those that stages work with, nulls in all of them, and an empty table."""
+    added = {"language": "doc_id", "n_tokens": "'many'", "probability": "lang", "selected": "null", "topic": "source", "kept_by": "1"}
+    documents = documents.drop("note").withColumns({name: F.expr(value) for name, value in added.items()})
+    benchmark = spark.createDataFrame([(1, _text(77, 30)), (2, None)], "item_id long, text string")
+    for name, rows in (("some", documents), ("none", documents.limit(0))):
+        rows.write.parquet(f"{scratch}/{name}/documents.parquet")
+        benchmark.write.parquet(f"{scratch}/{name}/benchmark.parquet")
+        docs = spark.read.parquet(f"{scratch}/{name}/documents.parquet")
+        before = {tuple(row) for row in docs.collect()}
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, docs, f"{scratch}/{name}")
+            assert kept.dtypes == docs.dtypes and {tuple(row) for row in kept.collect()} <= before
+        assert corpus_pipeline.run(spark, f"{scratch}/{name}").count() <= len(before)

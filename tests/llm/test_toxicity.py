@@ -50,8 +50,7 @@ def test_without_both_labels_nothing_is_toxic(spark):
     model = toxicity.train_toxicity_model(sample)
     found = toxicity.score_toxicity(sample, model).first()
     assert 0 <= found.toxicity.score < 0.02
-    with pytest.raises(ValueError):
-        toxicity.score_toxicity(sample, model, name="text")
+    assert "score" in toxicity.score_toxicity(sample, model, name="weight").first().weight
 
 
 def test_held_out_documents(spark, data_root):
