@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercator.llm.decontaminate import drop_contaminated
-from mercator.llm.language import UNKNOWN, has_letters, identify_languages, train_language_model, training_sample
+from mercator.llm.language import UNKNOWN, has_letters, predicted_language, train_language_model, training_sample
 from mercator.llm.mixing import sample_mixture
 from mercator.llm.ngram_join import drop_near_copies
 from mercator.llm.queries import tokenizer_path
@@ -28,8 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = train_language_model(training_sample(docs))
     if not model.languages:
         return docs.where(has_letters(F.col("text")))
-    found = identify_languages(docs, model)
-    return found.where(F.col("language.lang_pred") != UNKNOWN).select(*docs.columns)
+    return docs.where(predicted_language(F.col("text"), model, spark.sparkContext)["lang_pred"] != UNKNOWN)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +63,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder; the last stage's result."""
+    """Apply all stages to the ``documents`` table of a folder; the last stage's result.
+
+    Documents need a ``doc_id`` and a ``text``, which may be null like every other column;
+    those without text go in the first stage. Other columns stay as they are up to the
+    token files. An empty table gives no rows.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     path = work_dir(spark, "corpus-pipeline")
     for place, (_, stage) in enumerate(STAGES):
