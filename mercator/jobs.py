@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 
 from .layout import DEFAULT_COUNTRY
 from .operators.medians import written
-from .plans import cleaning, trade_analysis
+from .plans import cleaning, repairs, trade_analysis, trade_indices
 from .plans import lines as L
 from .plans import quality as Q
 from .plans import typed as T
 from .session import work_dir
 from .sinks.current_trades import merge_trade_lines, read_current_trades
+from .sinks.trade_history import add_to_history, read_history
 from .sources.streams import read_feed_stream
 from .sources.tables import read_trade_feed, read_trade_lines, read_trade_records, table_path
 from .streaming.feed import (
+    CURRENT_TOTALS_SCHEMA,
     DAILY_SENDER_SCHEMA,
     FITNESS_SCHEMA,
     INGEST_SCHEMA,
     REPORT_SCHEMAS,
+    start_feed_current_totals,
     start_feed_daily_senders,
     start_feed_fitness,
+    start_feed_history,
     start_feed_ingest,
     start_feed_merge,
     start_feed_report,
@@ -255,6 +259,14 @@ def stream_daily_sender_messages(spark: SparkSession, tables_dir: str) -> DataFr
     return run.read_result(spark, DAILY_SENDER_SCHEMA)
 
 
+def stream_current_trade_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_current_trade_totals")
+    feed = read_feed_stream(spark, table_path(tables_dir, "trade_feed"))
+    run = start_feed_current_totals(feed, out, AVAILABLE_NOW)
+    run.await_completion()
+    return run.read_result(spark, CURRENT_TOTALS_SCHEMA)
+
+
 # Data quality checks.
 
 
@@ -297,6 +309,14 @@ def unit_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trade_analysis.unit_value_outliers(_records(spark, tables_dir))
 
 
+def trade_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trade_indices.trade_price_index(_records(spark, tables_dir))
+
+
+def export_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trade_indices.export_opportunities(_records(spark, tables_dir))
+
+
 # Tables that are published.
 
 
@@ -317,6 +337,23 @@ def merge_feed_into_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current_trades(spark, f"{out}/table")
 
 
+def trade_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the history of all delivered files, then add the feed's messages as they come."""
+    out = work_dir(spark, "trade-history")
+    add_to_history(_lines(spark, tables_dir), f"{out}/history")
+    feed = read_feed_stream(spark, table_path(tables_dir, "trade_feed"))
+    start_feed_history(feed, f"{out}/history", f"{out}/stream", AVAILABLE_NOW).await_completion()
+    return read_history(spark, f"{out}/history")
+
+
+def repair_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed table with the mended records and the lines that stay out; return what became of each."""
+    lines = _lines(spark, tables_dir)
+    repaired = written(spark, repairs.repair_rejected_lines(lines), "repaired-lines")
+    repairs.write_repaired_trades(lines, repaired, work_dir(spark, "repaired-trades"))
+    return repaired.drop("line")
+
+
 def requested_trade_reports(
     spark: SparkSession, tables_dir: str, value: str = "Export", year: str = "2014", flow: str = "Import", country: str = None
 ) -> DataFrame:

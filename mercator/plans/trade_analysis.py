@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators.medians import group_medians, written
 
 ALL_GOODS = "All goods, total"
+ALL_GOODS_CODE = "000000"
 
 # A specialisation this little below 1 is rounding.
 ROUNDING = 1e-9
