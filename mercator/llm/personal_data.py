@@ -9,6 +9,8 @@ decides. Base spans always stay.
 
 from __future__ import annotations
 
+import random
+import re
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -44,28 +46,37 @@ _CONTEXT_WORDS = {
     "number": r"order|invoice|\bref|isbn|serial|part|version|page|section|table",
 }
 
-# Made-up examples. A value's weight is how surely its form alone is personal data
-# (2 sure, 1 with a fitting context, 0 never); the context adds or takes one.
-_VALUES = (
-    ("email", "jo.doe(at)mail.example", 2), ("email", "jo [at] mail [dot] example", 2), ("email", "kim@ mail.example.com", 2),
-    ("email", "a@b.c", 1), ("email", "x(at)y.z", 1), ("email", "1@2.3", 0), ("email", "9 @ 5.00", 0), ("email", "3@1.99", 0),
-    ("ip", "10.20.30. 40", 1), ("ip", "192[.]0[.]2[.]7", 2), ("ip", "203 . 0 . 113 . 9", 1), ("ip", "1. 2. 3. 4", 0),
-    ("ip", "12. 13. 14. 15", 0), ("ip", "300.400.500.600", 0), ("ip", "999.12.13.14", 0),
-    ("card", "4111.1111.1111.1111", 1), ("card", "4111/1111/1111/1111", 1), ("card", "5500_0000_0000_0004", 1),
-    ("card", "4111111111111112", 0), ("card", "1234567890123456", 0), ("card", "2019 2020 2021 2022", 0),
-    ("card", "9807915762804491", 0), ("card", "20240131 120000", 0),
-    ("phone", "(017) 555-7713", 1), ("phone", "017-555-7713", 1), ("phone", "017 555 7713", 1), ("phone", "030/555/7713", 1),
-    ("phone", "2019-2020-2021", 0), ("phone", "12-10-2024", 0), ("phone", "10 20 30 40", 0), ("phone", "2024-01-31", 0),
-    ("phone", "100 200 300", 0), ("phone", "1990 1991 1992 1993", 0),
-)
+# Formats of made-up examples: # is a digit, w a word, t a top-level domain, o a number up to 255, y a year, d two digits
+# of a date and n a small number. The weight is how surely the form alone is personal data (2 sure, 1 with a fitting
+# context, 0 never). Formats of the first table train the trees, those of the second set the thresholds.
+_TRAINING_FORMATS = (
+    ("email", "{w}.{w}(at){w}.{t}", 2), ("email", "{w} [at] {w} [dot] {t}", 2), ("email", "{w}@ {w}.{t}", 2), ("email", "{w}## [at] {w}-{w}.{t}", 2),
+    ("email", "# @ #.##", 0), ("email", "#@#.##", 0), ("email", "##@ #.#", 0), ("email", "{w} @ ##.##", 0),
+    ("ip", "{o}.{o}.{o}. {o}", 1), ("ip", "{o}[.]{o}[.]{o}[.]{o}", 2), ("ip", "{o} . {o} . {o} . {o}", 1),
+    ("ip", "{n}. {n}. {n}. {n}", 0), ("ip", "9##.8##.7##.6##", 0), ("ip", "{n} .{n} .{n} .{n}", 0),
+    ("card", "4###.####.####.####", 1), ("card", "5###/####/####/####", 1), ("card", "4###_####_####_####", 1),
+    ("card", "bad:4###############", 0), ("card", "bad:####.####.####.####", 0), ("card", "{y} {y} {y} {y}", 0), ("card", "{y}.{y}.{y}.{y}", 0), ("card", "{y}_{y}_{y}_{y}", 0),
+    ("card", "{y}{d}{d} ######", 0),
+    ("phone", "(0##) ###-####", 1), ("phone", "0##-###-####", 1), ("phone", "0## ### ####", 1), ("phone", "0##.###.####", 1),
+    ("phone", "{y}-{y}-{y}", 0), ("phone", "{d}-{d}-{y}", 0), ("phone", "{d} {d} {d} {d}", 0), ("phone", "{y} {y} {y} {y}", 0), ("phone", "{n}00 {n}00 {n}00", 0),
+)
+_THRESHOLD_FORMATS = (
+    ("email", "{w}_{w} (at) {w}.{t}", 2), ("email", "{w}[at]{w}(dot){t}", 2), ("email", "{w} @ {w}.{t}", 2), ("email", "### @ ##.##", 0), ("email", "{w}@##.#", 0),
+    ("ip", "{o} [.] {o} [.] {o} [.] {o}", 2), ("ip", "{o}. {o}. {o}. {o}", 1), ("ip", "{n} . {n}. {n} .{n}", 0), ("ip", "4##.5##.{o}.{o}", 0),
+    ("card", "5### - #### - #### - ####", 1), ("card", "4###. ####. ####. ####", 1), ("card", "bad:5###/####/####/####", 0), ("card", "{y}/{y}/{y}/{y}", 0),
+    ("phone", "0##/###/####", 1), ("phone", "(0##) ### ## ##", 1), ("phone", "{y}-{d}-{d}", 0), ("phone", "{d}/{d}/{y}", 0), ("phone", "{y}/{y}/{y}", 0),
+)
+EXAMPLES_PER_FORMAT = 20
+
+# What stands before a value: the context adds or takes one. The last column marks those that go with the second table.
 _CONTEXTS = (
-    ("phone", "call me on ", 1), ("phone", "Phone: ", 1), ("phone", "tel. ", 1), ("phone", "my mobile is ", 1),
-    ("email", "mail me: ", 1), ("email", "contact ", 1), ("email", "write to ", 1), ("email", "reach us under ", 1),
-    ("card", "my card ", 1), ("card", "Visa ", 1), ("card", "credit card: ", 1), ("card", "payment by ", 1),
-    ("ip", "login from ", 1), ("ip", "server ", 1), ("ip", "IP: ", 1), ("ip", "host ", 1),
-    ("", "and then ", 0), ("", "", 0), ("", "of the ", 0), ("", "with ", 0), ("", "the values ", 0), ("", "in ", 0),
-    ("", "order ", -1), ("", "invoice no. ", -1), ("", "ISBN ", -1), ("", "see section ", -1), ("", "part ", -1), ("", "table ", -1),
-)
+    ("phone", "call me on ", 1, False), ("phone", "Phone: ", 1, False), ("phone", "tel. ", 1, False), ("phone", "my mobile is ", 1, True),
+    ("email", "mail me: ", 1, False), ("email", "contact ", 1, False), ("email", "write to ", 1, False), ("email", "reach us under ", 1, True),
+    ("card", "my card ", 1, False), ("card", "Visa ", 1, False), ("card", "credit card: ", 1, False), ("card", "payment by ", 1, True),
+    ("ip", "login from ", 1, False), ("ip", "server ", 1, False), ("ip", "IP: ", 1, False), ("ip", "host ", 1, True),
+    ("", "and then ", 0, False), ("", "", 0, False), ("", "of the ", 0, False), ("", "with ", 0, False), ("", "the values ", 0, True), ("", "in ", 0, True),
+    ("", "order ", -1, False), ("", "invoice no. ", -1, False), ("", "ISBN ", -1, False), ("", "see section ", -1, False), ("", "part ", -1, True), ("", "table ", -1, True),
+)
 
 _FEATURES = (
     *(f"is_{kind}" for kind in KINDS), *(f"near_{name}" for name in _CONTEXT_WORDS),
@@ -153,18 +164,41 @@ def _features(kind: Column, value: Column, before: Column) -> dict[str, Column]:
     return {name: F.coalesce(column.cast("double"), F.lit(0.0)) for name, column in found.items()}
 
 
+def made_up_value(form: str, rng: random.Random) -> str:
+    """A value of a format; of card numbers with separators the check digit is right, after ``bad:`` wrong."""
+    parts = {
+        "w": lambda: "".join(rng.choices("abcdefghiklmnoprstu", k=rng.randint(2, 9))),
+        "t": lambda: rng.choice(["example", "test", "com", "org", "net", "de"]),
+        "o": lambda: str(rng.randint(10, 255)),
+        "y": lambda: str(rng.randint(1950, 2029)),
+        "d": lambda: f"{rng.randint(1, 12):02}",
+        "n": lambda: str(rng.randint(1, 9)),
+    }
+    bad, form = form.startswith("bad:"), form.removeprefix("bad:")
+    text = re.sub(r"\{(.)\}", lambda m: parts[m[1]](), form)
+    text = re.sub("#", lambda _: str(rng.randint(0, 9)), text)
+    if form.count("#") < 14:
+        return text
+    digits = [int(c) for c in text if c.isdigit()]
+    rest = sum(sum(divmod(2 * x, 10)) if n % 2 == 0 else x for n, x in enumerate(reversed(digits[:-1])))
+    return text[:-1] + str((bad - rest) % 10)
+
+
 def labelled_spans(spark: SparkSession) -> DataFrame:
-    """Made-up labelled spans, every value in every context: kind, value, before, label, held_out."""
-    values = spark.createDataFrame([(KINDS.index(kind), *rest) for kind, *rest in _VALUES], "kind int, value string, weight int")
-    contexts = F.array(
-        *(F.struct(F.lit(KINDS.index(k) if k else -1).alias("of"), F.lit(text).alias("before"), F.lit(n).alias("adds")) for k, text, n in _CONTEXTS)
-    )
-    rows = values.select("*", F.inline(contexts)).where("of = -1 OR of = kind")
-    return rows.select(
-        "kind", "value", "before",
-        F.when((F.col("weight") > 0) & (F.col("weight") + F.col("adds") >= 2), 1.0).otherwise(0.0).alias("label"),
-        (F.pmod(F.xxhash64("value", "before"), F.lit(4)) == 0).alias("held_out"),
-    )
+    """Made-up labelled spans: kind, value, before, label, held_out.
+
+    The held-out ones have formats and contexts that the others don't have.
+    """
+    rng = random.Random(1)
+    rows = [
+        (KINDS.index(kind), made_up_value(form, rng), before, float(weight > 0 and weight + adds >= 2), held_out)
+        for held_out, formats in ((False, _TRAINING_FORMATS), (True, _THRESHOLD_FORMATS))
+        for kind, form, weight in formats
+        for of, before, adds, apart in _CONTEXTS
+        if apart == held_out and of in ("", kind)
+        for _ in range(EXAMPLES_PER_FORMAT)
+    ]
+    return spark.createDataFrame(rows, "kind int, value string, before string, label double, held_out boolean")
 
 
 def train_span_model(labelled: DataFrame, precision: float = 0.95) -> tuple[PipelineModel, list[float]]:
