@@ -23,7 +23,9 @@ from ..session import work_dir
 from .components import connected_components
 from .hashing import mix, ngram_hashes, word_hashes
 
-BLOCK_SETS = 256
+# Most sets of a block, and most bytes of their n-grams, on average. A task holds two blocks.
+BLOCK_SETS = 1024
+BLOCK_BYTES = 16 << 20
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -111,7 +113,10 @@ def _verified(sketches: DataFrame, groups: DataFrame, threshold: float) -> DataF
     ``links`` counts the verified partners of a node in the two blocks; ``linked`` is
     the smallest node that its links there lead to.
     """
-    sizes = groups.groupBy(F.col("component").alias("sized")).agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    lengths = sketches.groupBy(F.col("node").alias("measured")).agg(F.max(F.octet_length("grams")).alias("bytes"))
+    fill = F.greatest(F.count("*") / BLOCK_SETS, F.sum("bytes") / BLOCK_BYTES)
+    sizes = groups.join(lengths, F.col("node") == F.col("measured")).groupBy(F.col("component").alias("sized"))
+    sizes = sizes.agg(F.ceil(fill).alias("blocks"))
     members = (
         groups.join(sizes, F.col("component") == F.col("sized"))
         .select(
